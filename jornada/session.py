@@ -49,3 +49,37 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/jornada/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python inside tasks (recognisers, workbook codecs, state
+    functions) call this; it zips the installed package into the shared
+    folder and adds it with ``addPyFile``. Submitting with ``--py-files``
+    does the same ahead of time.
+    """
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{run_dir(spark, 'package')}/{os.path.basename(root)}.zip"
+    from jornada.sources.workbooks import write_file
+
+    write_file(target, buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
