@@ -365,3 +365,31 @@ SELECT * FROM (
          CAST(row_number() OVER (PARTITION BY site_code, month_label ORDER BY total_hours DESC, employee_id) AS INTEGER) AS rank_no,
          employee_id, total_hours
   FROM t) WHERE rank_no <= 10"""
+
+LOAD_PUNCH_RECORDS_SQL = DAYS_CTE + """
+SELECT source, row_no, employee_id, work_date, in_min, break_start_min, break_end_min, out_min,
+       net_hours, app_hours, week_start, month_label, loaded_at
+FROM days"""
+
+UPSERT_PUNCH_RECORDS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, row_no ORDER BY loaded_at DESC) AS rn FROM punch_records)
+WHERE rn = 1"""
+
+INCREMENTAL_MONTHLY_TOTALS_SQL = DAYS_CTE + """
+SELECT employee_id, month_label, sum(net_hours) AS total_hours, count(*) AS n_rows
+FROM days GROUP BY employee_id, month_label"""
+
+RECORDS_TO_WORKBOOK_SQL = DAYS_CTE + """
+SELECT employee_id, source, row_no, strftime(work_date, '%d/%m/%Y') AS data,
+       clock_in, break_start, break_end, clock_out, net_hours AS hours
+FROM days"""
+
+EXPORT_REPORT_DATASETS_SQL = DAYS_CTE + """
+SELECT 'detail' AS dataset, employee_id, count(*) AS n_rows FROM days GROUP BY employee_id
+UNION ALL
+SELECT 'summary', employee_id, 6 FROM days_all GROUP BY employee_id
+UNION ALL
+SELECT 'weekly', employee_id, count(DISTINCT week_start) FROM days GROUP BY employee_id
+UNION ALL
+SELECT 'monthly', employee_id, count(DISTINCT month_label) FROM days GROUP BY employee_id"""
