@@ -32,12 +32,13 @@ from jornada.sources.tables import SHEET_ROWS_SCHEMA
 WORKBOOK_PATH_PATTERN = r"(?i)\.xlsx$"
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
+def scan_workbooks(files: DataFrame, base_path: str | None = None) -> DataFrame:
     """Decode workbook files (``path``, ``content``) into sheet rows.
 
     Output schema: source, row_no (1-based data row after the header),
     sheet_name, headers, cells, read_error. A header-only sheet gives no row;
     an unreadable file gives one row with ``read_error`` and NULL cells.
+    ``source`` is the file path, relative to ``base_path`` when given.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,8 +57,15 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SHEET_SCHEMA)
 
     session.ship_package(files.sparkSession)
-    return files.filter(F.col("path").rlike(WORKBOOK_PATH_PATTERN)).select("path", "content").mapInArrow(
-        decode, SHEET_ROWS_SCHEMA)
+    path = F.col("path")
+    if base_path:
+        prefix = base_path.rstrip("/") + "/"
+        bare = F.regexp_replace(path, r"^file:(//)?", "")
+        path = F.when(bare.startswith(prefix.replace("file://", "").replace("file:", "")),
+                      F.substring(bare, len(prefix.replace("file://", "").replace("file:", "")) + 1, 1 << 30)
+                      ).otherwise(path)
+    return (files.filter(F.col("path").rlike(WORKBOOK_PATH_PATTERN))
+            .select(path.alias("path"), "content").mapInArrow(decode, SHEET_ROWS_SCHEMA))
 
 
 _ARROW_SHEET_SCHEMA = pa.schema([
