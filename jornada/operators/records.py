@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jornada.functions import periods, punches
@@ -15,17 +15,22 @@ RECORD_KEY = ("source", "row_no")
 
 
 def current_rows(records: DataFrame, key: Sequence[str] = RECORD_KEY,
-                 version: str = "loaded_at") -> DataFrame:
+                 version: str | Column = "loaded_at") -> DataFrame:
     """Keep, per key, the row with the greatest ``version``.
 
     Rows equal in key and version are copies, so which copy wins does not
-    matter. One shuffle on the key with a map-side partial aggregate, so
-    repeated loads collapse before they cross the network. Select only the
-    columns a job needs before calling this: the whole row travels.
+    matter. Rows are hash-partitioned on the key once and each partition is
+    sorted once; a map-side partial aggregate would add a second full sort
+    to save only the few exact copies. Select only the columns a job needs
+    before calling this: the whole row travels through the shuffle.
     """
     cols = records.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version))
-    return records.groupBy(*key).agg(latest.alias("_row")).select("_row.*")
+    order = F.col(version) if isinstance(version, str) else version
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
+    return (
+        records.repartition(*[F.col(k) for k in key])
+        .groupBy(*key).agg(latest.alias("_row")).select("_row.*")
+    )
 
 
 def distinct_versions(records: DataFrame) -> DataFrame:

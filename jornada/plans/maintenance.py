@@ -150,8 +150,7 @@ def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id
     if last is not None:
         current = spark.read.parquet(last["snapshot"]).select(*cols, F.lit(1).alias("_from_target"))
         incoming = current.unionByName(incoming)
-    latest = F.max_by(F.struct(*cols), F.struct("loaded_at", "_from_target"))
-    merged = incoming.groupBy("source", "row_no").agg(latest.alias("_r")).select("_r.*")
+    merged = records.current_rows(incoming, version=F.struct("loaded_at", "_from_target")).select(*cols)
     seq = (last["seq"] + 1) if last else 1
     snapshot = f"{target_dir}/snapshots/{seq:06d}-{uuid.uuid4().hex}"
     merged.write.parquet(snapshot)
