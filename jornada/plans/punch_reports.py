@@ -296,3 +296,29 @@ def union_timesheets(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = _records(spark, base_dir)
     trans = tables.form_transcripts(spark, base_dir).withColumnRenamed("line_no", "row_no")
     return records.union_timesheets([("records", recs), ("transcript", trans)])
+
+
+def overall_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app's daily chart over everyone: each dated row beside the overall mean and mode."""
+    d = _days(spark, base_dir)
+    return stats.daily_series(d, [], ["source", "row_no", "work_date", "hours"])
+
+
+def overall_weekly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app's weekly chart over everyone: each week's total beside the mean weekly total."""
+    return stats.weekly_series(_days(spark, base_dir), [])
+
+
+def overall_sigma_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app's histogram overlays over everyone: mean, mode and the one-deviation band."""
+    return stats.sigma_band(_days(spark, base_dir), [])
+
+
+def overall_consistency_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app's single routine rating over everyone, from the deviation of daily hours."""
+    return stats.consistency_class(_days(spark, base_dir), [])
+
+
+def overall_summary_script(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The script's four summary statistics over everyone (net hours, dated rows)."""
+    return stats.summary_table_script(_days(spark, base_dir, profile="net"), [])

@@ -393,3 +393,46 @@ UNION ALL
 SELECT 'weekly', employee_id, count(DISTINCT week_start) FROM days GROUP BY employee_id
 UNION ALL
 SELECT 'monthly', employee_id, count(DISTINCT month_label) FROM days GROUP BY employee_id"""
+
+_OVERALL_MODE = """, counts AS (
+  SELECT app_hours, count(*) AS n FROM days GROUP BY app_hours
+), mode AS (
+  SELECT app_hours AS mode_hours FROM counts ORDER BY n DESC, app_hours LIMIT 1
+)"""
+
+OVERALL_DAILY_SERIES_SQL = DAYS_CTE + _OVERALL_MODE + """
+SELECT source, row_no, work_date, app_hours AS hours, avg(app_hours) OVER () AS daily_mean,
+       (SELECT mode_hours FROM mode) AS daily_mode
+FROM days"""
+
+OVERALL_WEEKLY_SERIES_SQL = DAYS_CTE + f""", w AS (
+  SELECT week_start, sum(app_hours) AS total_hours FROM days GROUP BY week_start
+)
+SELECT week_start, {WEEK_LABEL} AS week_label, total_hours, avg(total_hours) OVER () AS weekly_mean FROM w"""
+
+OVERALL_SIGMA_BAND_SQL = DAYS_CTE + _OVERALL_MODE + """
+SELECT avg(app_hours) AS mean_hours, (SELECT mode_hours FROM mode) AS mode_hours,
+       stddev_samp(app_hours) AS stddev_hours,
+       avg(app_hours) - stddev_samp(app_hours) AS band_low, avg(app_hours) + stddev_samp(app_hours) AS band_high
+FROM days HAVING count(*) > 0"""
+
+OVERALL_CONSISTENCY_CLASS_SQL = DAYS_CTE + f""", s AS (
+  SELECT stddev_samp(app_hours) AS stddev_hours FROM days HAVING count(*) > 0
+)
+SELECT stddev_hours, {_RATING} AS rating FROM s"""
+
+OVERALL_SUMMARY_SCRIPT_SQL = DAYS_CTE + """, wide AS (
+  SELECT sum(net_hours) AS total, avg(net_hours) AS mean,
+         count(*) FILTER (WHERE net_hours > 0) AS worked, min(work_date) AS f, max(work_date) AS l
+  FROM days HAVING count(*) > 0
+)
+SELECT s.ord, s.statistic, s.value FROM wide, LATERAL (VALUES
+  (1, 'Total de Horas', printf('%.2f', total)),
+  (2, 'Média Diária', printf('%.2f', mean)),
+  (3, 'Dias Trabalhados', CAST(worked AS VARCHAR)),
+  (4, 'Período', strftime(f, '%d/%m/%Y') || ' a ' || strftime(l, '%d/%m/%Y'))
+) AS s(ord, statistic, value)"""
+
+STREAM_WEEKLY_TOTALS_SQL = DAYS_CTE + """
+SELECT employee_id, week_start, sum(app_hours) AS total_hours, count(*) AS n_rows
+FROM days GROUP BY employee_id, week_start"""
