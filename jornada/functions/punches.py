@@ -27,11 +27,15 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_clock(col: Column | str) -> Column:
-    """Minutes after midnight of a strict ``H:M`` punch, else NULL."""
+    """Minutes after midnight of a strict ``H:M`` punch, else NULL.
+
+    ``regexp_extract`` gives ``''`` when the text does not match, and a match
+    always has a non-empty hour, so no separate match test is needed.
+    """
     c = _c(col)
-    hour = F.regexp_extract(c, CLOCK_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(c, CLOCK_PATTERN, 2).cast("int")
-    return F.when(c.rlike(CLOCK_PATTERN), hour * 60 + minute)
+    hour = F.regexp_extract(c, CLOCK_PATTERN, 1)
+    minute = F.regexp_extract(c, CLOCK_PATTERN, 2)
+    return F.when(hour != "", hour.cast("int") * 60 + minute.cast("int"))
 
 
 def parse_work_date(col: Column | str) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jornada import session
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -19,13 +21,19 @@ def number_in_order(df: DataFrame, order: Sequence[str], name: str = "seq") -> D
     partition is a running sum over per-partition counts (one row per
     partition, so that table and its broadcast are bounded by the partition
     count, never by the data). No step gathers the rows in one task.
+
+    The tagged rows are checkpointed to the shared checkpoint folder: the
+    range boundaries come from sampling, so the counts and the rows must
+    come from one materialisation even if a stage is recomputed.
     """
+    session.shared_dir(df.sparkSession)
     cols = [F.col(c) for c in order]
     tagged = (
         df.repartitionByRange(*cols).sortWithinPartitions(*cols)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_id", _LOCAL_BITS))
         .withColumn("_local", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

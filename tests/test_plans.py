@@ -44,10 +44,12 @@ def test_top_n_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_global_numbering_is_range_partitioned(spark):
-    df = punch_reports.days_in_date_order(spark, data_dir("sf0.001"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
-    assert "rangepartitioning" in plan.lower()
+def test_global_numbering_is_gap_free_over_many_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        df = punch_reports.days_in_date_order(spark, data_dir("sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     rows = df.orderBy("seq").collect()
     assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.work_date, r.source, r.row_no) for r in rows]
