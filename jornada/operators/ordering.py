@@ -55,3 +55,13 @@ def first_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+
+
+def sort_by_date(days: DataFrame) -> DataFrame:
+    """Rows in work-date order, ties by source and row number (a total order)."""
+    return days.orderBy("work_date", "source", "row_no")
+
+
+def earliest(days: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows in date order over everything (a top-n, not a full sort)."""
+    return sort_by_date(days).limit(n)

@@ -16,11 +16,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "jornada",
+def build_session(master: str | None = "local[*]", app_name: str = "jornada",
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A session with adaptive execution on and the UI off (no web server)."""
+    """A session with adaptive execution on and the UI off (no web server).
+
+    ``master=None`` leaves the master to ``spark-submit`` (cluster runs).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -106,3 +106,45 @@ def sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def form_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_declared(spark, base_dir, "form_transcripts")
+
+
+# Column names of the exported sheets and of hand-transcribed records, mapped to ours.
+SHEET_COLUMN_NAMES = {
+    "Data": "date_raw",
+    "Entrada": "clock_in",
+    "Início Intervalo": "break_start",
+    "Fim Intervalo": "break_end",
+    "Saída": "clock_out",
+}
+
+
+def load_timesheets(spark: SparkSession, path: str, fmt: str = "parquet",
+                    columns: dict[str, str] | None = None,
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Structured punch records from Parquet, CSV or JSON files as a punch table.
+
+    ``columns`` maps the files' column names to ours (by default the sheet
+    headers ``Data``, ``Entrada``, ``Início Intervalo``, ``Fim Intervalo``,
+    ``Saída``); values are read as text, as punches are written. ``source``
+    is the file each row came from. ``row_no`` is a mapped column when the
+    files carry one; for Parquet files without one it is the row's 1-based
+    position in its file, read from the file itself (no ordering job).
+    """
+    from pyspark.sql import functions as F
+
+    mapping = dict(columns or SHEET_COLUMN_NAMES)
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("inferSchema", "false")
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load(path)
+    picked = [F.col(f"`{theirs}`").cast("long" if ours == "row_no" else "string").alias(ours)
+              for theirs, ours in mapping.items() if theirs in raw.columns]
+    source = F.col("_metadata.file_path").alias("source")
+    if "row_no" in mapping.values():
+        return raw.select(source, *picked)
+    if fmt != "parquet":
+        raise ValueError("map a row-number column: only Parquet files give each row's position")
+    position = (F.col("_metadata.row_index") + 1).cast("long").alias("row_no")
+    return raw.select(source, position, *picked)

@@ -165,3 +165,19 @@ def test_report_workbooks_per_employee(spark, scratch):
 def test_oversized_sheet_is_refused():
     with pytest.raises(xlsx.WorkbookError):
         xlsx.write_workbook([("big", ["a"], [[1]] * xlsx.MAX_SHEET_ROWS)])
+
+
+def test_load_timesheets_from_parquet_and_csv(spark, scratch):
+    from jornada.sources import tables
+
+    rows = [("05/05/2025", "08:08", "09:15", "15:02", "18:52"), ("14/05/2025", "Feriado", "", "", "")]
+    df = spark.createDataFrame(rows, ["Data", "Entrada", "Início Intervalo", "Fim Intervalo", "Saída"])
+    df.coalesce(1).write.parquet(os.path.join(scratch, "p"))
+    got = tables.load_timesheets(spark, os.path.join(scratch, "p")).orderBy("row_no").collect()
+    assert [(r.row_no, r.date_raw, r.clock_in, r.clock_out) for r in got] == [
+        (1, "05/05/2025", "08:08", "18:52"), (2, "14/05/2025", "Feriado", "")]
+    df.withColumn("linha", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(7)).coalesce(1).write.option(
+        "header", "true").csv(os.path.join(scratch, "c"))
+    mapping = {**tables.SHEET_COLUMN_NAMES, "linha": "row_no"}
+    got = tables.load_timesheets(spark, os.path.join(scratch, "c"), "csv", mapping).collect()
+    assert {r.row_no for r in got} == {7} and all(r.source.endswith(".csv") for r in got)
