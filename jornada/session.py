@@ -87,3 +87,15 @@ def ship_package(spark: SparkSession) -> None:
     write_file(target, buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where several outputs are written from one expensive input (the
+    day table behind a four-part report, recognised text behind a report):
+    each output then reads the stored rows instead of recomputing them, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
