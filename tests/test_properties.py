@@ -52,3 +52,18 @@ def test_hours_and_totals(spark, rows):
     hist = stats.hours_histogram(dated, ["employee_id"]).collect()
     assert sum(r.n_days for r in hist) == n
     assert all(0 <= r.bin <= 14 and r.lo <= r.hi for r in hist)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789:: \t\n٠０a", min_size=0, max_size=7), min_size=50, max_size=200))
+def test_clock_parse_matches_the_pattern(spark, texts):
+    import re
+
+    from jornada.functions.punches import CLOCK_PATTERN, parse_clock
+
+    rule = re.compile(CLOCK_PATTERN.replace(r"\A", "").replace(r"\z", ""))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.m for r in df.select("t", parse_clock("t").alias("m")).collect()}
+    for t in texts:
+        hit = rule.fullmatch(t)
+        assert got[t] == (int(hit.group(1)) * 60 + int(hit.group(2)) if hit else None), repr(t)
