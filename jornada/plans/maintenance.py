@@ -133,35 +133,57 @@ def _latest_commit(target_dir: str):
     return max(commits, key=lambda c: c["seq"]) if commits else None, {c["batch_id"] for c in commits}
 
 
-def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id: str) -> bool:
+# Target rows live in buckets of (file, block of row numbers): a reload of part of a
+# file touches only the buckets of its blocks, and a merge rewrites only those.
+UPSERT_BUCKETS = 256
+ROWS_PER_BLOCK = 100_000
+
+
+def _bucket(n_buckets: int) -> F.Column:
+    block = F.floor(F.col("row_no") / ROWS_PER_BLOCK)
+    return F.pmod(F.xxhash64(F.col("source"), block), F.lit(n_buckets)).cast("int")
+
+
+def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id: str,
+                n_buckets: int = UPSERT_BUCKETS) -> bool:
     """Merge one batch of punch records into the target keyed by (source, row_no).
 
     A batch row replaces the target row of its key when its ``loaded_at`` is
-    greater; equal ``loaded_at`` keeps the target row. A batch already
-    applied is skipped, so rerunning after a stop neither loses nor repeats
-    one. The result does not depend on batch order. Returns whether the
-    batch was applied now.
+    greater; equal ``loaded_at`` keeps the target row. Only the buckets the
+    batch touches are read and rewritten; the commit file maps every bucket
+    to its folder. A batch already applied is skipped, so rerunning after a
+    stop neither loses nor repeats one, and the result does not depend on
+    batch order. Returns whether the batch was applied now.
     """
     last, applied = _latest_commit(target_dir)
     if batch_id in applied:
         return False
+    n_buckets = last.get("n_buckets", n_buckets) if last else n_buckets
+    buckets = dict(last["buckets"]) if last else {}
     cols = batch.columns
-    incoming = batch.select(*cols, F.lit(0).alias("_from_target"))
-    if last is not None:
-        current = spark.read.parquet(last["snapshot"]).select(*cols, F.lit(1).alias("_from_target"))
-        incoming = current.unionByName(incoming)
-    merged = records.current_rows(incoming, version=F.struct("loaded_at", "_from_target")).select(*cols)
+    incoming = batch.withColumn("_bucket", _bucket(n_buckets)).withColumn("_from_target", F.lit(0))
+    touched = sorted(str(r[0]) for r in incoming.select("_bucket").distinct().collect())
+    current = _read_parts(spark, buckets, touched, "_bucket")
+    if current is not None:
+        incoming = current.select(*cols, F.col("_bucket").cast("int"), F.lit(1).alias("_from_target")) \
+            .unionByName(incoming.select(*cols, "_bucket", "_from_target"))
+    merged = records.current_rows(incoming, version=F.struct("loaded_at", "_from_target"))
     seq = (last["seq"] + 1) if last else 1
     snapshot = f"{target_dir}/snapshots/{seq:06d}-{uuid.uuid4().hex}"
-    merged.write.parquet(snapshot)
+    merged.select(*cols, "_bucket").write.partitionBy("_bucket").parquet(snapshot)
+    for b in touched:
+        buckets[b] = f"{snapshot}/_bucket={b}"
     _write_json(f"{target_dir}/_log/{seq:06d}-{batch_id}.json",
-                {"seq": seq, "batch_id": batch_id, "snapshot": snapshot})
+                {"seq": seq, "batch_id": batch_id, "n_buckets": n_buckets, "buckets": buckets})
     return True
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The target's current rows (every bucket of the last commit)."""
     last, _ = _latest_commit(target_dir)
-    return spark.read.parquet(last["snapshot"]) if last else None
+    if last is None:
+        return None
+    return _read_parts(spark, last["buckets"], list(last["buckets"]), "_bucket").drop("_bucket")
 
 
 def upsert_by_load_year(spark: SparkSession, records_df: DataFrame, target_dir: str) -> DataFrame:
@@ -194,14 +216,15 @@ def _last_run(state_dir: str):
     return max(runs, key=lambda r: r["run"]) if runs else None
 
 
-def _read_parts(spark, root_by_month: dict[str, str], months) -> DataFrame | None:
-    paths = [root_by_month[m] for m in months if m in root_by_month]
+def _read_parts(spark, root_by_key: dict[str, str], keys, column: str = "month_label") -> DataFrame | None:
+    """Union of the partition folders of ``keys`` (each under its own run's root)."""
+    paths = [root_by_key[k] for k in keys if k in root_by_key]
     if not paths:
         return None
     dfs = {}
-    for m in months:
-        if m in root_by_month:
-            dfs.setdefault(root_by_month[m].rsplit("/month_label=", 1)[0], []).append(root_by_month[m])
+    for k in keys:
+        if k in root_by_key:
+            dfs.setdefault(root_by_key[k].rsplit(f"/{column}=", 1)[0], []).append(root_by_key[k])
     out = None
     for base, ps in dfs.items():
         df = spark.read.option("basePath", base).parquet(*ps)
