@@ -139,7 +139,7 @@ UPSERT_BUCKETS = 256
 ROWS_PER_BLOCK = 100_000
 
 
-def _bucket(n_buckets: int) -> F.Column:
+def bucket_of(n_buckets: int) -> F.Column:
     block = F.floor(F.col("row_no") / ROWS_PER_BLOCK)
     return F.pmod(F.xxhash64(F.col("source"), block), F.lit(n_buckets)).cast("int")
 
@@ -161,9 +161,9 @@ def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id
     n_buckets = last.get("n_buckets", n_buckets) if last else n_buckets
     buckets = dict(last["buckets"]) if last else {}
     cols = batch.columns
-    incoming = batch.withColumn("_bucket", _bucket(n_buckets)).withColumn("_from_target", F.lit(0))
+    incoming = batch.withColumn("_bucket", bucket_of(n_buckets)).withColumn("_from_target", F.lit(0))
     touched = sorted(str(r[0]) for r in incoming.select("_bucket").distinct().collect())
-    current = _read_parts(spark, buckets, touched, "_bucket")
+    current = read_partitions(spark, buckets, touched, "_bucket")
     if current is not None:
         incoming = current.select(*cols, F.col("_bucket").cast("int"), F.lit(1).alias("_from_target")) \
             .unionByName(incoming.select(*cols, "_bucket", "_from_target"))
@@ -183,7 +183,7 @@ def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     last, _ = _latest_commit(target_dir)
     if last is None:
         return None
-    return _read_parts(spark, last["buckets"], list(last["buckets"]), "_bucket").drop("_bucket")
+    return read_partitions(spark, last["buckets"], list(last["buckets"]), "_bucket").drop("_bucket")
 
 
 def upsert_by_load_year(spark: SparkSession, records_df: DataFrame, target_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def _last_run(state_dir: str):
     return max(runs, key=lambda r: r["run"]) if runs else None
 
 
-def _read_parts(spark, root_by_key: dict[str, str], keys, column: str = "month_label") -> DataFrame | None:
+def read_partitions(spark, root_by_key: dict[str, str], keys, column: str = "month_label") -> DataFrame | None:
     """Union of the partition folders of ``keys`` (each under its own run's root)."""
     paths = [root_by_key[k] for k in keys if k in root_by_key]
     if not paths:
@@ -263,7 +263,7 @@ def update_monthly_totals(spark: SparkSession, records_df: DataFrame, state_dir:
         _write_json(f"{state_dir}/_runs/{run_no:06d}.json", run)
         return run
 
-    prev = _read_parts(spark, current_map, list(current_map))
+    prev = read_partitions(spark, current_map, list(current_map))
     if prev is not None:
         joined = fresh.alias("n").join(
             prev.select("source", "row_no", F.col("loaded_at").alias("_old_at"),
@@ -279,7 +279,7 @@ def update_monthly_totals(spark: SparkSession, records_df: DataFrame, state_dir:
 
     keep_old = None
     if prev is not None:
-        old_touched = _read_parts(spark, current_map, touched)
+        old_touched = read_partitions(spark, current_map, touched)
         if old_touched is not None:
             keep_old = old_touched.join(win.select("source", "row_no"), ["source", "row_no"], "left_anti")
     new_current = win if keep_old is None else keep_old.select(*win.columns).unionByName(win)
@@ -314,7 +314,7 @@ def read_monthly_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     empty = spark.createDataFrame([], "employee_id bigint, month_label string, total_hours double, n_rows bigint")
     if not last or not last["totals"]:
         return empty
-    df = _read_parts(spark, last["totals"], list(last["totals"]))
+    df = read_partitions(spark, last["totals"], list(last["totals"]))
     return df.select("employee_id", "month_label", "total_hours", "n_rows")
 
 
