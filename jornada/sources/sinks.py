@@ -14,14 +14,15 @@ def write_datasets(tables: Mapping[str, DataFrame], out_dir: str, by: Sequence[s
     """Write each table to ``out_dir/<name>``, partitioned by ``by``.
 
     Partitioning by the report key (e.g. employee) lets a reader of one
-    employee's report prune every other folder. Returns name -> path.
+    employee's report prune every other folder. A dataset folder that
+    already exists is an error: nothing is ever replaced. Returns name -> path.
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
     paths = {}
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if by:
             writer = writer.partitionBy(*by)
         if fmt == "csv":
@@ -32,9 +33,15 @@ def write_datasets(tables: Mapping[str, DataFrame], out_dir: str, by: Sequence[s
 
 
 def read_dataset(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """Read a dataset written by :func:`write_datasets`.
+
+    With ``schema`` (the written DataFrame's), columns come back with the
+    same types and in the same order, partition columns included.
+    """
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    df = reader.load(path)
+    return df.select(*schema.fieldNames()) if schema is not None else df

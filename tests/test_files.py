@@ -181,3 +181,22 @@ def test_load_timesheets_from_parquet_and_csv(spark, scratch):
     mapping = {**tables.SHEET_COLUMN_NAMES, "linha": "row_no"}
     got = tables.load_timesheets(spark, os.path.join(scratch, "c"), "csv", mapping).collect()
     assert {r.row_no for r in got} == {7} and all(r.source.endswith(".csv") for r in got)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_report_datasets_read_back_with_their_schema(spark, scratch, fmt):
+    from jornada.sources import sinks
+
+    cols = ("source string, row_no bigint, employee_id bigint, date_raw string, clock_in string, "
+            "break_start string, break_end string, clock_out string, loaded_at timestamp")
+    t = dt.datetime(2025, 2, 1)
+    rows = [("f", i, None if i == 3 else 1, f"{i:02d}/01/2025", "08:00", "12:00", "13:00", "17:00", t) for i in range(1, 6)]
+    days = records.punch_days(spark.createDataFrame(rows, cols), "app", dated_only=False)
+    tables_ = report.report_tables(days, ["employee_id"], report.APP)
+    paths = sinks.write_datasets(tables_, scratch, ["employee_id"], fmt)
+    for name, df in tables_.items():
+        back = sinks.read_dataset(spark, paths[name], df.schema, fmt)
+        assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+        assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    with pytest.raises(Exception):
+        sinks.write_datasets(tables_, scratch, ["employee_id"], fmt)
