@@ -19,18 +19,15 @@ def current_rows(records: DataFrame, key: Sequence[str] = RECORD_KEY,
     """Keep, per key, the row with the greatest ``version``.
 
     Rows equal in key and version are copies, so which copy wins does not
-    matter. Rows are hash-partitioned on the key once and each partition is
-    sorted once; a map-side partial aggregate would add a second full sort
-    to save only the few exact copies. Select only the columns a job needs
+    matter. The aggregate runs map-side first, so repeated loads of one key
+    collapse before the shuffle: even a key whose copies were a large share
+    of the table sends one row per task. Select only the columns a job needs
     before calling this: the whole row travels through the shuffle.
     """
     cols = records.columns
     order = F.col(version) if isinstance(version, str) else version
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
-    return (
-        records.repartition(*[F.col(k) for k in key])
-        .groupBy(*key).agg(latest.alias("_row")).select("_row.*")
-    )
+    return records.groupBy(*key).agg(latest.alias("_row")).select("_row.*")
 
 
 def distinct_versions(records: DataFrame) -> DataFrame:
