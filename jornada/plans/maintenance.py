@@ -134,8 +134,9 @@ def _latest_commit(target_dir: str):
 
 
 # Target rows live in buckets of (file, block of row numbers): a reload of part of a
-# file touches only the buckets of its blocks, and a merge rewrites only those.
-UPSERT_BUCKETS = 256
+# file touches only the buckets of its blocks, and a merge rewrites only those. Size the
+# bucket count so a bucket holds about a gigabyte at the table's expected size.
+UPSERT_BUCKETS = 64
 ROWS_PER_BLOCK = 100_000
 
 
