@@ -82,7 +82,7 @@ def load_records(records_df: DataFrame, target_dir: str, fingerprint: str) -> di
     if done:
         return done
     attempt = f"{target_dir}/load-{fingerprint}/attempt-{uuid.uuid4().hex}"
-    days = day_table(records_df)
+    days = session.materialize(day_table(records_df))
     (days.filter(F.col("work_date").isNotNull()).select(*DAY_TABLE_COLUMNS)
      .write.partitionBy("month_label").parquet(f"{attempt}/days"))
     quarantine = days.filter(F.col("work_date").isNull()).select(
