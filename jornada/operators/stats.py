@@ -217,6 +217,23 @@ def month_report(days: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def week_report(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and Monday-to-Sunday week: total, rows, days worked, mean and deviation."""
+    ws = periods.week_start("work_date").alias("week_start")
+    return (
+        _dated(days).groupBy(*by, ws).agg(
+            _hours(F.sum(CENTI)).alias("total_hours"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col(CENTI) > 0).alias("days_worked"),
+            (F.avg(CENTI) / 100.0).alias("mean_hours"),
+            (F.stddev_samp(CENTI) / 100.0).alias("stddev_hours"),
+        )
+        .withColumn("week_label", periods.week_label("week_start"))
+        .select(*by, "week_start", "week_label", "total_hours", "n_rows", "days_worked",
+                "mean_hours", "stddev_hours")
+    )
+
+
 def _stat_rows(df: DataFrame, by: Sequence[str], labelled: Sequence[tuple[str, F.Column]]) -> DataFrame:
     items = [
         F.struct(F.lit(i).alias("ord"), F.lit(label).alias("statistic"), value.alias("value"))

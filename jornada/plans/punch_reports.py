@@ -228,6 +228,11 @@ def earliest_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("employee_id", "rank_no", "source", "row_no", "work_date", "date_raw")
 
 
+def employee_week_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per employee and week: app-hours total, rows, days worked, mean and deviation."""
+    return stats.week_report(_days(spark, base_dir), EMPLOYEE)
+
+
 def formula_gap_by_employee(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per employee and month: net and app totals, their gap and rows that differ."""
     d = records.with_hours(_days(spark, base_dir, profile="net"), "app", centi="app_c", hours=None)

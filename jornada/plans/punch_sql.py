@@ -436,3 +436,9 @@ SELECT s.ord, s.statistic, s.value FROM wide, LATERAL (VALUES
 STREAM_WEEKLY_TOTALS_SQL = DAYS_CTE + """
 SELECT employee_id, week_start, sum(app_hours) AS total_hours, count(*) AS n_rows
 FROM days GROUP BY employee_id, week_start"""
+
+EMPLOYEE_WEEK_REPORT_SQL = DAYS_CTE + f"""
+SELECT employee_id, week_start, {WEEK_LABEL} AS week_label, sum(app_hours) AS total_hours, count(*) AS n_rows,
+       count(*) FILTER (WHERE app_hours > 0) AS days_worked, avg(app_hours) AS mean_hours,
+       stddev_samp(app_hours) AS stddev_hours
+FROM days GROUP BY employee_id, week_start"""

@@ -65,3 +65,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_repeated_loads_collapse_before_the_shuffle(spark):
+    plan = _plan(punch_reports.weekly_totals(spark, data_dir("sf0.001")))
+    below_first_exchange = plan.split("Exchange hashpartitioning(source")[1]
+    assert "partial_max_by" in below_first_exchange
+
+
+def test_hot_groups_give_whole_results(spark):
+    import datetime as dt
+
+    from jornada.operators import records, stats
+
+    cols = ("source string, row_no bigint, employee_id bigint, date_raw string, clock_in string, "
+            "break_start string, break_end string, clock_out string, loaded_at timestamp")
+    t = dt.datetime(2025, 3, 1)
+    hot_copies = [("hot", 1, None, "03/02/2025", "08:00", "", "", "12:00", t)] * 3000
+    hot_group = [("terminal", i, None, f"{1 + i % 28:02d}/02/2025", "08:00", "", "", "16:00", t) for i in range(3000)]
+    rest = [("f", i, i % 7, "04/02/2025", "09:00", "", "", "17:00", t) for i in range(3000)]
+    df = spark.createDataFrame(hot_copies + hot_group + rest, cols).repartition(16)
+    days = records.punch_days(df, "app")
+    assert days.count() == 1 + 3000 + 3000
+    got = {r.employee_id: (r.mean_hours, r.n_rows) for r in stats.daily_mean(days, ["employee_id"]).collect()}
+    assert got[None] == (pytest.approx((4.0 + 3000 * 8.0) / 3001), 3001)
+    assert sum(n for _, n in got.values()) == 6001
