@@ -9,7 +9,6 @@ Nothing is ever deleted.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from jornada import session
 from jornada.functions import periods, punches
 from jornada.operators import records
 from jornada.sources import tables
-from jornada.sources.workbooks import read_file, write_file
+from jornada.sources import commits
 
 DAY_TABLE_COLUMNS = (
     "source", "row_no", "employee_id", "work_date", "in_min", "break_start_min", "break_end_min",
@@ -27,29 +26,6 @@ DAY_TABLE_COLUMNS = (
 )
 
 
-# --- small commit files -----------------------------------------------------------------
-
-def _fs_list(path: str) -> list[str]:
-    import pyarrow.fs as pafs
-
-    from jornada.sources.workbooks import _filesystem
-
-    fs, p = _filesystem(path)
-    info = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
-    return sorted(i.base_name for i in info)
-
-
-def _read_json(path: str):
-    try:
-        return json.loads(read_file(path).decode("utf-8"))
-    except (FileNotFoundError, OSError):
-        return None
-
-
-def _write_json(path: str, value) -> None:
-    write_file(path, json.dumps(value, sort_keys=True, default=str).encode("utf-8"))
-
-
 # --- typed day table ---------------------------------------------------------------------
 
 def date_problem(raw: F.Column) -> F.Column:
@@ -77,8 +53,9 @@ def load_records(records_df: DataFrame, target_dir: str, fingerprint: str) -> di
     ``fingerprint`` identifies the input; loading the same input again finds
     the committed load and leaves the table as it is.
     """
-    commit = f"{target_dir}/_committed/{fingerprint}.json"
-    done = _read_json(commit)
+    spark = records_df.sparkSession
+    commit = f"{target_dir}/_committed/{fingerprint}"
+    done = commits.read_record(spark, commit)
     if done:
         return done
     attempt = f"{target_dir}/load-{fingerprint}/attempt-{uuid.uuid4().hex}"
@@ -90,7 +67,7 @@ def load_records(records_df: DataFrame, target_dir: str, fingerprint: str) -> di
         date_problem(F.col("date_raw")).alias("reason"))
     quarantine.write.parquet(f"{attempt}/quarantine")
     paths = {"days": f"{attempt}/days", "quarantine": f"{attempt}/quarantine"}
-    _write_json(commit, paths)
+    commits.write_record(spark, commit, paths)
     return paths
 
 
@@ -126,11 +103,9 @@ def load_punch_records(spark: SparkSession, base_dir: str, target_dir: str | Non
 
 # --- upserts ----------------------------------------------------------------------------
 
-def _latest_commit(target_dir: str):
-    names = [n for n in _fs_list(f"{target_dir}/_log") if n.endswith(".json")]
-    commits = [_read_json(f"{target_dir}/_log/{n}") for n in names]
-    commits = [c for c in commits if c]
-    return max(commits, key=lambda c: c["seq"]) if commits else None, {c["batch_id"] for c in commits}
+def _latest_commit(spark: SparkSession, target_dir: str):
+    done = commits.read_records(spark, f"{target_dir}/_log")
+    return commits.newest(done, "seq"), {c["batch_id"] for c in done}
 
 
 # Target rows live in buckets of (file, block of row numbers): a reload of part of a
@@ -156,7 +131,7 @@ def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id
     stop neither loses nor repeats one, and the result does not depend on
     batch order. Returns whether the batch was applied now.
     """
-    last, applied = _latest_commit(target_dir)
+    last, applied = _latest_commit(spark, target_dir)
     if batch_id in applied:
         return False
     n_buckets = last.get("n_buckets", n_buckets) if last else n_buckets
@@ -174,14 +149,14 @@ def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id
     merged.select(*cols, "_bucket").write.partitionBy("_bucket").parquet(snapshot)
     for b in touched:
         buckets[b] = f"{snapshot}/_bucket={b}"
-    _write_json(f"{target_dir}/_log/{seq:06d}-{batch_id}.json",
-                {"seq": seq, "batch_id": batch_id, "n_buckets": n_buckets, "buckets": buckets})
+    commits.write_record(spark, f"{target_dir}/_log/{seq:06d}-{uuid.uuid4().hex}",
+                         {"seq": seq, "batch_id": batch_id, "n_buckets": n_buckets, "buckets": buckets})
     return True
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """The target's current rows (every bucket of the last commit)."""
-    last, _ = _latest_commit(target_dir)
+    last, _ = _latest_commit(spark, target_dir)
     if last is None:
         return None
     return read_partitions(spark, last["buckets"], list(last["buckets"]), "_bucket").drop("_bucket")
@@ -211,10 +186,8 @@ def _month_key(m) -> str:
     return _NO_MONTH if m is None else m
 
 
-def _last_run(state_dir: str):
-    names = [n for n in _fs_list(f"{state_dir}/_runs") if n.endswith(".json")]
-    runs = [r for r in (_read_json(f"{state_dir}/_runs/{n}") for n in names) if r]
-    return max(runs, key=lambda r: r["run"]) if runs else None
+def _last_run(spark: SparkSession, state_dir: str):
+    return commits.newest(commits.read_records(spark, f"{state_dir}/_runs"), "run")
 
 
 def read_partitions(spark, root_by_key: dict[str, str], keys, column: str = "month_label") -> DataFrame | None:
@@ -243,7 +216,7 @@ def update_monthly_totals(spark: SparkSession, records_df: DataFrame, state_dir:
     of just those months, and commits a run file with the new high-water
     mark and the folder of every month. Returns the committed run.
     """
-    last = _last_run(state_dir)
+    last = _last_run(spark, state_dir)
     hwm = last["hwm"] if last else None
     current_map = dict(last["current"]) if last else {}
     totals_map = dict(last["totals"]) if last else {}
@@ -261,7 +234,7 @@ def update_monthly_totals(spark: SparkSession, records_df: DataFrame, state_dir:
     stats = fresh.agg(F.max(F.unix_micros("loaded_at")).alias("hwm"), F.count(F.lit(1)).alias("n")).first()
     if stats["n"] == 0:
         run = {"run": run_no, "hwm": hwm, "current": current_map, "totals": totals_map}
-        _write_json(f"{state_dir}/_runs/{run_no:06d}.json", run)
+        commits.write_record(spark, f"{state_dir}/_runs/{run_no:06d}-{uuid.uuid4().hex}", run)
         return run
 
     prev = read_partitions(spark, current_map, list(current_map))
@@ -288,30 +261,35 @@ def update_monthly_totals(spark: SparkSession, records_df: DataFrame, state_dir:
     new_current.write.partitionBy("month_label").parquet(cur_root)
     new_current = spark.read.parquet(cur_root)
     tot_root = f"{run_root}/totals"
-    (new_current.filter(F.col("month_label").isNotNull())
-     .groupBy("employee_id", "month_label")
-     .agg(punches.centi_to_hours(F.sum("centihours")).alias("total_hours"), F.count(F.lit(1)).alias("n_rows"))
-     .write.partitionBy("month_label").parquet(tot_root))
+    totals = (new_current.filter(F.col("month_label").isNotNull())
+              .groupBy("employee_id", "month_label")
+              .agg(punches.centi_to_hours(F.sum("centihours")).alias("total_hours"),
+                   F.count(F.lit(1)).alias("n_rows")))
+    totals.write.partitionBy("month_label").parquet(tot_root)
 
     for m in touched:
         folder = "__HIVE_DEFAULT_PARTITION__" if m == _NO_MONTH else m
         current_map[m] = f"{cur_root}/month_label={folder}"
         if m != _NO_MONTH:
             totals_map[m] = f"{tot_root}/month_label={folder}"
-    present_cur = set(_fs_list(cur_root))
-    present_tot = set(_fs_list(tot_root))
+
+    def folders(df):
+        return {f"month_label={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}"
+                for r in df.select("month_label").distinct().collect()}
+    present_cur = folders(new_current)
+    present_tot = folders(totals)
     current_map = {m: p for m, p in current_map.items()
                    if not p.startswith(cur_root) or p.rsplit("/", 1)[1] in present_cur}
     totals_map = {m: p for m, p in totals_map.items()
                   if not p.startswith(tot_root) or p.rsplit("/", 1)[1] in present_tot}
     run = {"run": run_no, "hwm": int(stats["hwm"]), "current": current_map, "totals": totals_map}
-    _write_json(f"{state_dir}/_runs/{run_no:06d}.json", run)
+    commits.write_record(spark, f"{state_dir}/_runs/{run_no:06d}-{uuid.uuid4().hex}", run)
     return run
 
 
 def read_monthly_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The totals of the last committed run."""
-    last = _last_run(state_dir)
+    last = _last_run(spark, state_dir)
     empty = spark.createDataFrame([], "employee_id bigint, month_label string, total_hours double, n_rows bigint")
     if not last or not last["totals"]:
         return empty
