@@ -151,6 +151,9 @@ def _plain(value):
 def _filesystem(path: str):
     if path.startswith("file:") and not path.startswith("file://"):
         path = "file://" + path[len("file:"):]
+    for hadoop_scheme in ("s3a://", "s3n://"):
+        if path.startswith(hadoop_scheme):
+            path = "s3://" + path[len(hadoop_scheme):]
     if "://" not in path:
         path = "file://" + path
     return pafs.FileSystem.from_uri(path)
