@@ -442,3 +442,7 @@ SELECT employee_id, week_start, {WEEK_LABEL} AS week_label, sum(app_hours) AS to
        count(*) FILTER (WHERE app_hours > 0) AS days_worked, avg(app_hours) AS mean_hours,
        stddev_samp(app_hours) AS stddev_hours
 FROM days GROUP BY employee_id, week_start"""
+
+SCAN_FORM_IMAGES_SQL = """
+SELECT path AS source, CAST(octet_length(content) AS BIGINT) AS n_bytes
+FROM form_images WHERE regexp_matches(lower(path), '\\.(jpg|jpeg|png)$')"""
