@@ -200,3 +200,19 @@ def test_report_datasets_read_back_with_their_schema(spark, scratch, fmt):
         assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
     with pytest.raises(Exception):
         sinks.write_datasets(tables_, scratch, ["employee_id"], fmt)
+
+
+def test_image_reports_per_employee_by_badge(spark, scratch):
+    folder = os.path.join(scratch, "fotos")
+    # made-up forms for the test, each printing a badge line
+    write(f"{folder}/a.png", png_with_text("Crachá: CR-7\n03/03/2025 08:00 12:00 13:00 17:00\n"))
+    write(f"{folder}/b.jpg", jpeg_with_comment("CRACHA: CR-9\n04/03/2025 08:00 12:00 13:00 18:00\n"))
+    write(f"{folder}/c.png", png_with_text("sem crachá\n05/03/2025 08:00 12:00 13:00 16:00\n"))
+    texts = images.recognize_forms(images.select_form_images(images.read_form_files(spark, folder)),
+                                   images.EmbeddedTextRecognizer)
+    employees = spark.createDataFrame([(7, "CR-7"), (9, "CR-9")], "employee_id bigint, badge string")
+    out = file_jobs.texts_to_report(file_jobs.with_employee(texts, employees), os.path.join(scratch, "r"),
+                                    by=["employee_id"])
+    detail = {r.employee_id: r.hours for r in spark.read.parquet(out["detail"]).collect()}
+    assert detail == {7: 7.0, 9: 8.0, None: 6.0}
+    assert {r.employee_id for r in spark.read.parquet(out["summary"]).collect()} == {7, 9, None}
