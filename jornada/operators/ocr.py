@@ -133,3 +133,18 @@ def failures_to_retry(replies_with_text: DataFrame) -> DataFrame:
              F.count_if(F.col("text") != "").alias("_ok"))
         .filter(F.col("_ok") == 0).drop("_ok")
     )
+
+
+# The badge line printed on attendance forms ("Crachá: CR-0001"), case and accent tolerant.
+BADGE_LINE = r"(?i)crach[aá]\s*:\s*([A-Za-z0-9_-]+)"
+
+
+def with_employee(texts: DataFrame, employees: DataFrame, text: str = "text") -> DataFrame:
+    """Attach ``employee_id`` by the badge printed in the text (NULL when unknown).
+
+    ``employees`` is the register (``badge``, ``employee_id``), unique by badge,
+    so the join never multiplies rows.
+    """
+    badge = F.nullif(F.regexp_extract(text, BADGE_LINE, 1), F.lit(""))
+    register = employees.select("badge", "employee_id")
+    return texts.withColumn("badge", badge).join(register, "badge", "left").drop("badge")
