@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jornada import session
@@ -289,11 +289,11 @@ def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
         sign_texts(n, percent),
         "doc_id long, row_key long, n_shingles long, set_key binary, signatures array<long>"), "join-signatures")
 
-    alike = Window.partitionBy("signature")
-    pairs = store(
-        signed.select("doc_id", F.explode("signatures").alias("signature"))
-        .withColumn("pivot", F.min("doc_id").over(alike)).filter("doc_id > pivot")
-        .select("doc_id", "pivot").distinct(), "join-pairs")
+    shared = signed.select("doc_id", F.explode("signatures").alias("signature"))
+    pivots = shared.groupBy("signature").agg(
+        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("last > pivot").drop("last")
+    pairs = store(shared.join(pivots, "signature").filter("doc_id > pivot").select("doc_id", "pivot").distinct(),
+                  "join-pairs")
     plain = docs.select("doc_id", "text")
     compared = store(
         pairs.join(plain, "doc_id")
