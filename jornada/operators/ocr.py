@@ -4,8 +4,7 @@ A reply body is JSON text. Its recognised text is the first result's
 ``ParsedText`` when the body is a JSON object whose ``IsErroredOnProcessing``
 key is present and not ``true`` and whose ``ParsedResults`` array is not
 empty; every other body (error, no results, malformed, not JSON) gives the
-empty string. Bodies are parsed once into Spark's VARIANT type and probed by
-path, all inside the JVM.
+empty string. Bodies are parsed and probed inside the JVM.
 """
 
 from __future__ import annotations
@@ -26,18 +25,26 @@ REASON_NO_RESULTS = "no results"
 REASON_EMPTY_TEXT = "empty text"
 
 
+REPLY_SCHEMA = "reply struct<IsErroredOnProcessing: variant, ParsedResults: array<struct<ParsedText: variant>>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _probe(body: Column) -> dict[str, Column]:
-    v = F.try_parse_json(body)
-    flag = F.variant_get(v, "$.IsErroredOnProcessing", "variant")
-    first_text = F.variant_get(v, "$.ParsedResults[0].ParsedText", "variant")
+    # The parser ignores what follows a value. A body is one value and nothing more when it can
+    # stand both in an array and as an object's field: any text after it breaks one of the two.
+    # Of repeated keys the last one counts.
+    reply = F.from_json(F.concat(F.lit('{"reply":'), body, F.lit("}")), REPLY_SCHEMA, STRICT_JSON)["reply"]
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    flag, first = reply["IsErroredOnProcessing"], F.get(reply["ParsedResults"], F.lit(0))["ParsedText"]
+    other_results = F.variant_get(F.try_parse_json(body), "$.ParsedResults[0]", "variant").isNotNull()
     return {
-        "is_object": v.isNotNull() & body.rlike(r"\A\s*\{"),
-        "has_flag": flag.isNotNull(),
-        "errored": F.coalesce(F.try_variant_get(v, "$.IsErroredOnProcessing", "boolean"), F.lit(False))
-        & (F.schema_of_variant(flag) == "BOOLEAN"),
-        "has_results": F.variant_get(v, "$.ParsedResults[0]", "variant").isNotNull(),
-        "text_is_string": F.schema_of_variant(first_text) == "STRING",
-        "text": F.try_variant_get(v, "$.ParsedResults[0].ParsedText", "string"),
+        "is_object": reply.isNotNull() & alone.isNotNull() & body.rlike(r"\A\s*\{"),
+        "has_flag": F.coalesce(F.array_contains(F.json_object_keys(body), "IsErroredOnProcessing"), F.lit(False)),
+        "errored": F.coalesce(F.try_variant_get(flag, "$", "boolean"), F.lit(False))
+        & F.coalesce(F.schema_of_variant(flag) == "BOOLEAN", F.lit(False)),
+        "has_results": F.coalesce(F.size(reply["ParsedResults"]) > 0, F.lit(False)) | other_results,
+        "text_is_string": F.coalesce(F.schema_of_variant(first) == "STRING", F.lit(False)),
+        "text": F.try_variant_get(first, "$", "string"),
     }
 
 
@@ -136,7 +143,7 @@ def failures_to_retry(replies_with_text: DataFrame) -> DataFrame:
 
 
 # The badge line printed on attendance forms ("Crachá: CR-0001"), case and accent tolerant.
-BADGE_LINE = r"(?i)crach[aá]\s*:\s*([A-Za-z0-9_-]+)"
+BADGE_LINE = r"(?iu)crach(?:á|a\x{0301}?)\s*:\s*([A-Za-z0-9_-]+)"
 
 
 def with_employee(texts: DataFrame, employees: DataFrame, text: str = "text") -> DataFrame:

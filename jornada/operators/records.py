@@ -24,10 +24,10 @@ def current_rows(records: DataFrame, key: Sequence[str] = RECORD_KEY,
     of the table sends one row per task. Select only the columns a job needs
     before calling this: the whole row travels through the shuffle.
     """
-    cols = records.columns
     order = F.col(version) if isinstance(version, str) else version
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
-    return records.groupBy(*key).agg(latest.alias("_row")).select("_row.*")
+    latest = F.max_by(F.struct(*[c for c in records.columns if c not in key]), order)
+    return records.groupBy(*key).agg(latest.alias("_row")).select(
+        *[c if c in key else f"_row.{c}" for c in records.columns])
 
 
 def distinct_versions(records: DataFrame) -> DataFrame:
@@ -69,16 +69,19 @@ def with_periods(df: DataFrame, date_col: str = "work_date") -> DataFrame:
     )
 
 
-def punch_days(records: DataFrame, profile: str, extra: Sequence[str] = (),
+def punch_days(records: DataFrame, profile: str | None, extra: Sequence[str] = (),
                dated_only: bool = True) -> DataFrame:
     """Current rows with parsed date, minutes and hours: the table every report reads.
 
     ``records`` is the raw punch table (all loads). Only the key, employee,
     date and punch columns (plus ``extra``) are carried through the shuffle.
+    Without a ``profile`` there are no punches and hours either.
     """
-    needed = ["source", "row_no", "employee_id", "date_raw", *PUNCH_TEXTS, "loaded_at", *extra]
-    cur = current_rows(records.select(*dict.fromkeys(needed)))
-    days = with_hours(with_minutes(with_work_date(cur)), profile)
+    texts = PUNCH_TEXTS if profile else ()
+    needed = ["source", "row_no", "employee_id", "date_raw", *texts, "loaded_at", *extra]
+    days = with_work_date(current_rows(records.select(*dict.fromkeys(needed))))
+    if profile:
+        days = with_hours(with_minutes(days), profile)
     if dated_only:
         days = days.filter(F.col("work_date").isNotNull())
     return days

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada import session
 from jornada.functions import periods, punches
 from jornada.operators import records
-from jornada.sources import tables
-from jornada.sources import commits
+from jornada.sources import commits, tables, versions
 
 DAY_TABLE_COLUMNS = (
     "source", "row_no", "employee_id", "work_date", "in_min", "break_start_min", "break_end_min",
@@ -61,7 +61,7 @@ def load_records(records_df: DataFrame, target_dir: str, fingerprint: str) -> di
     attempt = f"{target_dir}/load-{fingerprint}/attempt-{uuid.uuid4().hex}"
     days = session.materialize(day_table(records_df))
     (days.filter(F.col("work_date").isNotNull()).select(*DAY_TABLE_COLUMNS)
-     .write.partitionBy("month_label").parquet(f"{attempt}/days"))
+     .hint("rebalance", F.col("month_label")).write.partitionBy("month_label").parquet(f"{attempt}/days"))
     quarantine = days.filter(F.col("work_date").isNull()).select(
         "source", "row_no", "employee_id", "date_raw", *records.PUNCH_TEXTS, "note", "loaded_at",
         date_problem(F.col("date_raw")).alias("reason"))
@@ -71,22 +71,16 @@ def load_records(records_df: DataFrame, target_dir: str, fingerprint: str) -> di
     return paths
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A digest of the files behind a scan (names, sizes, modification times)."""
-    import hashlib
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and modification time of the files behind a table; their content is not read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+        "path", "length", "modificationTime")
 
-    import pyarrow.fs as pafs
 
-    from jornada.sources.workbooks import _filesystem
-
-    h = hashlib.sha256()
-    for f in sorted(df.inputFiles()):
-        fs, p = _filesystem(f)
-        info = fs.get_file_info(p)
-        h.update(f"{f}|{info.size}|{info.mtime_ns}\n".encode())
-        if info.type == pafs.FileType.NotFound:
-            h.update(b"missing")
-    return h.hexdigest()[:24]
+def fingerprint(files: DataFrame) -> str:
+    """A digest of a list of files, whatever its order."""
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{row.n}-{(row.h or 0) % (1 << 64):016x}"
 
 
 def load_punch_records(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -97,204 +91,100 @@ def load_punch_records(spark: SparkSession, base_dir: str, target_dir: str | Non
     """
     raw = tables.punch_records(spark, base_dir)
     target = target_dir or session.run_dir(spark, "load_punch_records")
-    paths = load_records(raw, target, input_fingerprint(raw))
+    files = list_files(spark, tables.table_path(base_dir, "punch_records"))
+    paths = load_records(raw, target, fingerprint(files))
     return spark.read.parquet(paths["days"]).select(*DAY_TABLE_COLUMNS)
 
 
 # --- upserts ----------------------------------------------------------------------------
 
-def _latest_commit(spark: SparkSession, target_dir: str):
-    done = commits.read_records(spark, f"{target_dir}/_log")
-    return commits.newest(done, "seq"), {c["batch_id"] for c in done}
-
-
-# Target rows live in buckets of (file, block of row numbers): a reload of part of a
-# file touches only the buckets of its blocks, and a merge rewrites only those. Size the
-# bucket count so a bucket holds about a gigabyte at the table's expected size.
-UPSERT_BUCKETS = 64
-ROWS_PER_BLOCK = 100_000
-
-
-def bucket_of(n_buckets: int) -> F.Column:
-    block = F.floor(F.col("row_no") / ROWS_PER_BLOCK)
-    return F.pmod(F.xxhash64(F.col("source"), block), F.lit(n_buckets)).cast("int")
-
-
 def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id: str,
-                n_buckets: int = UPSERT_BUCKETS) -> bool:
+                n_buckets: int = versions.BUCKETS) -> bool:
     """Merge one batch of punch records into the target keyed by (source, row_no).
 
     A batch row replaces the target row of its key when its ``loaded_at`` is
     greater; equal ``loaded_at`` keeps the target row. Only the buckets the
-    batch touches are read and rewritten; the commit file maps every bucket
-    to its folder. A batch already applied is skipped, so rerunning after a
-    stop neither loses nor repeats one, and the result does not depend on
-    batch order. Returns whether the batch was applied now.
+    batch touches are read and rewritten; the commit record names the folder of
+    every bucket. Merging a batch again changes nothing, so the result depends
+    neither on the order of batches nor on stops; one known to be applied is
+    skipped. Returns whether the batch was merged now.
     """
-    last, applied = _latest_commit(spark, target_dir)
-    if batch_id in applied:
+    applied = f"{target_dir}/_batches/{batch_id}"
+    if commits.read_record(spark, applied) is not None:
         return False
-    n_buckets = last.get("n_buckets", n_buckets) if last else n_buckets
-    buckets = dict(last["buckets"]) if last else {}
-    cols = batch.columns
-    incoming = batch.withColumn("_bucket", bucket_of(n_buckets)).withColumn("_from_target", F.lit(0))
-    touched = sorted(str(r[0]) for r in incoming.select("_bucket").distinct().collect())
-    current = read_partitions(spark, buckets, touched, "_bucket")
-    if current is not None:
-        incoming = current.select(*cols, F.col("_bucket").cast("int"), F.lit(1).alias("_from_target")) \
-            .unionByName(incoming.select(*cols, "_bucket", "_from_target"))
-    merged = records.current_rows(incoming, version=F.struct("loaded_at", "_from_target"))
-    seq = (last["seq"] + 1) if last else 1
-    snapshot = f"{target_dir}/snapshots/{seq:06d}-{uuid.uuid4().hex}"
-    merged.select(*cols, "_bucket").write.partitionBy("_bucket").parquet(snapshot)
-    for b in touched:
-        buckets[b] = f"{snapshot}/_bucket={b}"
-    commits.write_record(spark, f"{target_dir}/_log/{seq:06d}-{uuid.uuid4().hex}",
-                         {"seq": seq, "batch_id": batch_id, "n_buckets": n_buckets, "buckets": buckets})
+    last = commits.newest_record(spark, f"{target_dir}/_log") or {"seq": 0, "n_buckets": n_buckets, "buckets": {}}
+    seq = last["seq"] + 1
+    folders, _ = versions.merge_latest(
+        last["buckets"], batch, f"{target_dir}/snapshots/{seq:06d}-{uuid.uuid4().hex}", last["n_buckets"])
+    commits.write_record(spark, f"{target_dir}/_log/{seq:012d}",
+                         {"seq": seq, "n_buckets": last["n_buckets"], "buckets": folders})
+    commits.write_record(spark, applied, {"seq": seq})
     return True
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """The target's current rows (every bucket of the last commit)."""
-    last, _ = _latest_commit(spark, target_dir)
-    if last is None:
-        return None
-    return read_partitions(spark, last["buckets"], list(last["buckets"]), "_bucket").drop("_bucket")
-
+    last = commits.newest_record(spark, f"{target_dir}/_log")
+    return versions.read_folders(spark, list(last["buckets"].values())) if last else None
 
-def upsert_by_load_year(spark: SparkSession, records_df: DataFrame, target_dir: str) -> DataFrame:
-    """Apply records to the target one load year at a time (oldest first)."""
-    year = F.year("loaded_at")
-    years = [r[0] for r in records_df.select(year.alias("y")).distinct().orderBy("y").collect()]
-    for y in years:
-        merge_batch(spark, target_dir, records_df.filter(year == y), f"load-year-{y}")
-    return read_target(spark, target_dir)
 
+def upsert_punch_records(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                         n_buckets: int = versions.BUCKETS) -> DataFrame:
+    """Merge punch records into a current-records table, a newer load replacing the older.
 
-def upsert_punch_records(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merge punch records into a current-records table, a newer load replacing the older."""
+    Each run merges the files that were added or changed since the last one,
+    whenever their rows were loaded. ``n_buckets`` holds for a new target.
+    """
     target = target_dir or session.run_dir(spark, "upsert_punch_records")
-    return upsert_by_load_year(spark, tables.punch_records(spark, base_dir), target)
+    files, merged = list_files(spark, tables.table_path(base_dir, "punch_records")), f"{target}/_files"
+    try:
+        files = files.join(spark.read.parquet(merged), files.columns, "left_anti")
+    except AnalysisException:  # the first run
+        pass
+    files = session.materialize(files)
+    paths = [r.path for r in files.select("path").collect()]
+    if paths:
+        batch = tables.as_declared(spark.read.parquet(*paths), "punch_records")
+        merge_batch(spark, target, batch, fingerprint(files), n_buckets)
+        files.write.mode("append").parquet(merged)
+    rows = read_target(spark, target)
+    return spark.createDataFrame([], tables.PUNCH_RECORDS_SCHEMA) if rows is None else rows
 
 
 # --- incremental monthly totals ------------------------------------------------------------
 
-_NO_MONTH = "none"
-
-
-def _month_key(m) -> str:
-    return _NO_MONTH if m is None else m
-
-
-def _last_run(spark: SparkSession, state_dir: str):
-    return commits.newest(commits.read_records(spark, f"{state_dir}/_runs"), "run")
-
-
-def read_partitions(spark, root_by_key: dict[str, str], keys, column: str = "month_label") -> DataFrame | None:
-    """Union of the partition folders of ``keys`` (each under its own run's root)."""
-    paths = [root_by_key[k] for k in keys if k in root_by_key]
-    if not paths:
-        return None
-    dfs = {}
-    for k in keys:
-        if k in root_by_key:
-            dfs.setdefault(root_by_key[k].rsplit(f"/{column}=", 1)[0], []).append(root_by_key[k])
-    out = None
-    for base, ps in dfs.items():
-        df = spark.read.option("basePath", base).parquet(*ps)
-        out = df if out is None else out.unionByName(df)
-    return out
+MONTHLY_KEYS = ("employee_id", "month_label")
 
 
 def update_monthly_totals(spark: SparkSession, records_df: DataFrame, state_dir: str) -> dict:
     """One incremental run of per-employee monthly net-hours totals.
 
     Reads only rows loaded after the previous run's high-water mark (kept as
-    microseconds since the epoch, so the filter reaches the Parquet scan), finds
-    which months they touch (their new month and, for corrections, the old
-    month of the version they replace), rewrites the current rows and totals
-    of just those months, and commits a run file with the new high-water
-    mark and the folder of every month. Returns the committed run.
+    microseconds since the epoch, so the filter reaches the Parquet scan) and
+    merges them into the buckets of latest versions and totals they touch.
+    Returns the commit record of the last run that found new rows.
     """
-    last = _last_run(spark, state_dir)
-    hwm = last["hwm"] if last else None
-    current_map = dict(last["current"]) if last else {}
-    totals_map = dict(last["totals"]) if last else {}
-    new = records_df if hwm is None else records_df.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(hwm)))
-    cols = ["source", "row_no", "employee_id", "date_raw", *records.PUNCH_TEXTS, "loaded_at"]
-    fresh = records.current_rows(new.select(*cols))
-    fresh = records.with_hours(records.with_minutes(records.with_work_date(fresh)), "net", hours=None)
-    fresh = fresh.select("source", "row_no", "employee_id", "loaded_at", "centihours",
-                         periods.month_label("work_date").alias("month_label"))
-    run_no = (last["run"] + 1) if last else 1
-    run_root = f"{state_dir}/runs/{run_no:06d}-{uuid.uuid4().hex}"
-    fresh_path = f"{run_root}/fresh"
-    fresh.write.parquet(fresh_path)
-    fresh = spark.read.parquet(fresh_path)
-    stats = fresh.agg(F.max(F.unix_micros("loaded_at")).alias("hwm"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
-        run = {"run": run_no, "hwm": hwm, "current": current_map, "totals": totals_map}
-        commits.write_record(spark, f"{state_dir}/_runs/{run_no:06d}-{uuid.uuid4().hex}", run)
-        return run
-
-    prev = read_partitions(spark, current_map, list(current_map))
-    if prev is not None:
-        joined = fresh.alias("n").join(
-            prev.select("source", "row_no", F.col("loaded_at").alias("_old_at"),
-                        F.col("month_label").alias("_old_month")), ["source", "row_no"], "left")
-        winners = joined.filter(F.col("_old_at").isNull() | (F.col("loaded_at") > F.col("_old_at")))
-        touched_rows = winners.select("month_label").unionByName(
-            winners.filter(F.col("_old_at").isNotNull()).select(F.col("_old_month").alias("month_label")))
-    else:
-        winners = fresh.withColumn("_old_at", F.lit(None).cast("timestamp"))
-        touched_rows = winners.select("month_label")
-    touched = sorted({_month_key(r[0]) for r in touched_rows.distinct().collect()})
-    win = winners.select("source", "row_no", "employee_id", "loaded_at", "centihours", "month_label")
-
-    keep_old = None
-    if prev is not None:
-        old_touched = read_partitions(spark, current_map, touched)
-        if old_touched is not None:
-            keep_old = old_touched.join(win.select("source", "row_no"), ["source", "row_no"], "left_anti")
-    new_current = win if keep_old is None else keep_old.select(*win.columns).unionByName(win)
-    cur_root = f"{run_root}/current"
-    new_current.write.partitionBy("month_label").parquet(cur_root)
-    new_current = spark.read.parquet(cur_root)
-    tot_root = f"{run_root}/totals"
-    totals = (new_current.filter(F.col("month_label").isNotNull())
-              .groupBy("employee_id", "month_label")
-              .agg(punches.centi_to_hours(F.sum("centihours")).alias("total_hours"),
-                   F.count(F.lit(1)).alias("n_rows")))
-    totals.write.partitionBy("month_label").parquet(tot_root)
-
-    for m in touched:
-        folder = "__HIVE_DEFAULT_PARTITION__" if m == _NO_MONTH else m
-        current_map[m] = f"{cur_root}/month_label={folder}"
-        if m != _NO_MONTH:
-            totals_map[m] = f"{tot_root}/month_label={folder}"
-
-    def folders(df):
-        return {f"month_label={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}"
-                for r in df.select("month_label").distinct().collect()}
-    present_cur = folders(new_current)
-    present_tot = folders(totals)
-    current_map = {m: p for m, p in current_map.items()
-                   if not p.startswith(cur_root) or p.rsplit("/", 1)[1] in present_cur}
-    totals_map = {m: p for m, p in totals_map.items()
-                  if not p.startswith(tot_root) or p.rsplit("/", 1)[1] in present_tot}
-    run = {"run": run_no, "hwm": int(stats["hwm"]), "current": current_map, "totals": totals_map}
-    commits.write_record(spark, f"{state_dir}/_runs/{run_no:06d}-{uuid.uuid4().hex}", run)
-    return run
+    last = versions.last_merge(spark, state_dir)
+    new = records_df
+    if last:
+        new = new.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(last["note"])))
+    mark = new.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    if mark is None:
+        return last or {}
+    rows = new.select("source", "row_no", "employee_id", "date_raw", *records.PUNCH_TEXTS, "loaded_at")
+    rows = records.with_hours(records.with_minutes(records.with_work_date(rows)), "net", hours=None)
+    rows = rows.withColumn("month_label", periods.month_label("work_date")).withColumn(
+        "counted", F.col("work_date").isNotNull())
+    return versions.merge_totals(state_dir, rows, MONTHLY_KEYS, note=mark)
 
 
 def read_monthly_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The totals of the last committed run."""
-    last = _last_run(spark, state_dir)
-    empty = spark.createDataFrame([], "employee_id bigint, month_label string, total_hours double, n_rows bigint")
-    if not last or not last["totals"]:
-        return empty
-    df = read_partitions(spark, last["totals"], list(last["totals"]))
-    return df.select("employee_id", "month_label", "total_hours", "n_rows")
+    totals = versions.read_totals(spark, state_dir, MONTHLY_KEYS)
+    if totals is None:
+        return spark.createDataFrame(
+            [], "employee_id bigint, month_label string, total_hours double, n_rows bigint")
+    return totals
 
 
 def incremental_monthly_totals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

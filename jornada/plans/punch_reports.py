@@ -162,13 +162,13 @@ def days_worked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def covered_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last work date per employee, and the period text."""
-    d = _days(spark, base_dir)
+    d = _days(spark, base_dir, profile=None)
     return stats.covered_period(d, EMPLOYEE)
 
 
 def covered_period_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     """The script's period text: min and max of formatted dates compared as text."""
-    return stats.covered_period_compat(_days(spark, base_dir), EMPLOYEE)
+    return stats.covered_period_compat(_days(spark, base_dir, profile=None), EMPLOYEE)
 
 
 def hours_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,14 +216,15 @@ def weekly_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def days_in_date_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """All dated current rows numbered 1..n by work date, source and row."""
-    d = _days(spark, base_dir).select("source", "row_no", "employee_id", "work_date")
+    d = _days(spark, base_dir, profile=None).select("source", "row_no", "employee_id", "work_date")
     out = ordering.number_in_order(d, ["work_date", "source", "row_no"])
     return out.select("seq", "source", "row_no", "employee_id", "work_date")
 
 
 def earliest_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten earliest dated rows of each employee."""
-    d = _days(spark, base_dir).select("employee_id", "source", "row_no", "work_date", "date_raw")
+    d = _days(spark, base_dir, profile=None).select(
+        "employee_id", "source", "row_no", "work_date", "date_raw")
     out = ordering.first_n_per_group(d, EMPLOYEE, ["work_date", "source", "row_no"], 10)
     return out.select("employee_id", "rank_no", "source", "row_no", "work_date", "date_raw")
 
@@ -259,7 +260,7 @@ def punch_order_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_work_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees with several current rows for one work date."""
-    return audit.repeated_work_dates(_days(spark, base_dir))
+    return audit.repeated_work_dates(_days(spark, base_dir, profile=None))
 
 
 def record_corrections(spark: SparkSession, base_dir: str) -> DataFrame:

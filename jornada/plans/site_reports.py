@@ -16,8 +16,8 @@ from jornada.operators import ordering, records
 from jornada.sources import tables
 
 
-def _days(spark, base_dir):
-    return records.punch_days(tables.punch_records(spark, base_dir), "app")
+def _days(spark, base_dir, profile="app"):
+    return records.punch_days(tables.punch_records(spark, base_dir), profile)
 
 
 def _employees(spark, base_dir):
@@ -66,7 +66,7 @@ def top_employees_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_employees_by_site_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct employees with rows per site and week (HyperLogLog, 1% rsd)."""
-    d = _days(spark, base_dir).filter(F.col("employee_id").isNotNull())
+    d = _days(spark, base_dir, profile=None).filter(F.col("employee_id").isNotNull())
     pairs = d.select("employee_id", periods.week_start("work_date").alias("week_start")).distinct()
     return (
         pairs.join(_employees(spark, base_dir), "employee_id", "left")

@@ -95,8 +95,9 @@ def materialize(df):
 
     Used where several outputs are written from one expensive input (the
     day table behind a four-part report, recognised text behind a report):
-    each output then reads the stored rows instead of recomputing them, and
+    each output then reads the columns it needs of the stored rows, and
     a lost executor costs a re-read, not a recomputation.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

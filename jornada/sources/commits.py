@@ -16,9 +16,10 @@ from pyspark.sql import SparkSession
 
 
 def write_record(spark: SparkSession, path: str, value) -> None:
-    """Write one JSON record as the dataset at ``path`` (an existing one is an error)."""
+    """Write one JSON record as the dataset at ``path``, in place of an unfinished one."""
+    mode = "errorifexists" if read_record(spark, path) is not None else "overwrite"
     text = json.dumps(value, sort_keys=True, default=str)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode(mode).text(path)
 
 
 def read_record(spark: SparkSession, path: str):
@@ -30,16 +31,14 @@ def read_record(spark: SparkSession, path: str):
     return json.loads(rows[0].value) if rows else None
 
 
-def read_records(spark: SparkSession, folder: str) -> list:
-    """Every finished record directly under ``folder``."""
-    try:
-        rows = spark.read.text(f"{folder.rstrip('/')}/*").select("value").collect()
-    except AnalysisException:
-        return []
-    return [json.loads(r.value) for r in rows if r.value]
-
-
-def newest(records: list, field: str):
-    """The record with the greatest ``field``, or None."""
-    return max(records, key=lambda r: r[field]) if records else None
-
+def newest_record(spark: SparkSession, folder: str):
+    """The finished record with the greatest name under ``folder``, or None. Only that one is read."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+    for name in sorted(names, reverse=True):
+        record = read_record(spark, f"{folder}/{name}")
+        if record is not None:
+            return record
+    return None

@@ -44,6 +44,13 @@ def read_form_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
 
 
+def read_form_images(spark: SparkSession, path: str) -> DataFrame:
+    """The image files under ``path``; no other file's content is read."""
+    names = "*.{" + ",".join("".join(f"[{c}{c.upper()}]" for c in e) for e in IMAGE_EXTENSIONS) + "}"
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", names).load(path)
+
+
 def select_form_images(files: DataFrame) -> DataFrame:
     """Keep image files by extension, any case: ``(source, n_bytes, content)``.
 
@@ -96,6 +103,8 @@ class EmbeddedTextRecognizer:
     """
 
     PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+    #: Whether a file cut off after its text fails.
+    whole = True
 
     def __init__(self, keyword: str = "ocr"):
         self.keyword = keyword.encode("latin-1")
@@ -118,7 +127,7 @@ class EmbeddedTextRecognizer:
                 raise UnreadableImage("truncated PNG")
             if found is None:
                 found = self._png_text(kind, body)
-            if kind == b"IEND":
+            if kind == b"IEND" or (found is not None and not self.whole):
                 break
             pos += 12 + length
         if found is None:
@@ -157,3 +166,9 @@ class EmbeddedTextRecognizer:
         if pos + 4 > len(data):
             raise UnreadableImage("truncated JPEG")
         raise UnreadableImage("no embedded text")
+
+
+class FirstTextRecognizer(EmbeddedTextRecognizer):
+    """Reads the embedded text whatever damage follows it."""
+
+    whole = False

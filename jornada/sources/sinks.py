@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FORMATS = ("parquet", "csv")
 
@@ -22,7 +23,9 @@ def write_datasets(tables: Mapping[str, DataFrame], out_dir: str, by: Sequence[s
     paths = {}
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("errorifexists")
+        # Rows of a key go together, a large key to several tasks: files follow the data's size.
+        rows = df.hint("rebalance", *[F.col(c) for c in by]) if by else df
+        writer = rows.write.mode("errorifexists")
         if by:
             writer = writer.partitionBy(*by)
         if fmt == "csv":

@@ -70,13 +70,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan a table and check its stored schema against the declared one.
+    """Scan a table and check its stored schema against the declared one."""
+    return as_declared(read_table(spark, base_dir, name), name)
+
+
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table ``name``, from rows read of it.
 
     Every declared column must exist with the declared type; extra stored
     columns are ignored. Raises :class:`SchemaMismatch` otherwise.
     """
     declared = TABLE_SCHEMAS[name]
-    df = read_table(spark, base_dir, name)
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:

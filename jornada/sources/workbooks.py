@@ -7,15 +7,16 @@ single row with the reason, so one bad upload never fails the job.
 
 ``write_workbooks`` packs report tables into one workbook per group (for
 example per employee), built where the group's rows are after a shuffle on
-the group key, and written straight to the output folder from the executor.
-A group larger than ``max_rows`` detail rows is split into numbered parts by
-a hash of its rows, so no task ever holds more than a bounded slice.
+the group key, and written straight to the group's folder from the executor.
+The detail sheet's rows may name the part of the report they belong to, such
+as a calendar year; each part is a workbook of its own.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
@@ -32,29 +33,36 @@ from jornada.sources.tables import SHEET_ROWS_SCHEMA
 WORKBOOK_PATH_PATTERN = r"(?i)\.xlsx$"
 
 
-def scan_workbooks(files: DataFrame, base_path: str | None = None) -> DataFrame:
+#: Sheet rows handed on at a time.
+ROWS_AT_ONCE = 10_000
+
+
+def scan_workbooks(files: DataFrame, base_path: str | None = None,
+                   formats: tuple[str, str] = xlsx.STORED) -> DataFrame:
     """Decode workbook files (``path``, ``content``) into sheet rows.
 
     Output schema: source, row_no (1-based data row after the header),
     sheet_name, headers, cells, read_error. A header-only sheet gives no row;
     an unreadable file gives one row with ``read_error`` and NULL cells.
     ``source`` is the file path, relative to ``base_path`` when given.
+    ``formats`` says how native dates and times read.
     """
 
+    def sheet_rows(path, content):
+        try:
+            name, headers, rows = xlsx.read_first_sheet(content or b"", formats=formats)
+        except xlsx.WorkbookError as exc:
+            return [(path, None, None, None, None, str(exc))]
+        return [(path, i, name, headers, cells, None) for i, cells in enumerate(rows, start=1)]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {f.name: [] for f in SHEET_ROWS_SCHEMA.fields}
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                try:
-                    name, headers, rows = xlsx.read_first_sheet(content or b"")
-                except xlsx.WorkbookError as exc:
-                    for k, v in zip(out, (path, None, None, None, None, str(exc))):
-                        out[k].append(v)
-                    continue
-                for i, cells in enumerate(rows, start=1):
-                    for k, v in zip(out, (path, i, name, headers, cells, None)):
-                        out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SHEET_SCHEMA)
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                rows = sheet_rows(path, content.as_py())
+                for at in range(0, len(rows), ROWS_AT_ONCE):
+                    columns = zip(*rows[at:at + ROWS_AT_ONCE])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, f.type) for c, f in zip(columns, _ARROW_SHEET_SCHEMA)], schema=_ARROW_SHEET_SCHEMA)
 
     session.ship_package(files.sparkSession)
     path = F.col("path")
@@ -74,7 +82,7 @@ _ARROW_SHEET_SCHEMA = pa.schema([
 ])
 
 WRITTEN_SCHEMA_FIELDS = [
-    T.StructField("part", T.IntegerType()),
+    T.StructField("part", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("n_bytes", T.LongType()),
     T.StructField("n_detail_rows", T.LongType()),
@@ -82,35 +90,32 @@ WRITTEN_SCHEMA_FIELDS = [
 
 
 def write_workbooks(sheets: Sequence[tuple[str, Sequence[str], DataFrame]], detail_sheet: str,
-                    by: Sequence[str], out_dir: str, max_rows: int = 200_000,
-                    file_stem: str = "report") -> DataFrame:
-    """Write one workbook per group of ``by`` and return what was written.
+                    by: Sequence[str], out_dir: str, file_stem: str = "report") -> DataFrame:
+    """Write the workbooks of each group of ``by`` and return what was written.
 
     ``sheets`` are ``(sheet_name, header_labels, df)`` in sheet order; each
     df holds ``by`` columns, then the sheet's columns in header order, and
     optionally a string ``_order`` column (rows are written in its order). The
-    detail sheet's group is split into parts of at most ``max_rows`` rows;
-    the other sheets are small per-group tables copied into every part.
+    detail sheet may have a string ``_part``: each of its values makes a
+    workbook, with the other sheets, which are small, copied into every one. A
+    group without detail rows gets one workbook.
     Returns one row per file: ``by``, part, path, n_bytes, n_detail_rows.
     """
     by = list(by)
+    special = ("_order", "_part")
     detail = next(df for name, _, df in sheets if name == detail_sheet)
-    sizes = detail.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    parts = sizes.select(*by, F.greatest(F.lit(1), F.ceil(F.col("_n") / max_rows)).cast("int").alias("_parts"))
+    part = F.col("_part") if "_part" in detail.columns else F.lit("all")
+    parts = detail.select(*by, part.alias("_part")).distinct()
     tagged = []
     for idx, (name, headers, df) in enumerate(sheets):
-        value_cols = [c for c in df.columns if c not in by and c != "_order"]
+        value_cols = [c for c in df.columns if c not in by and c not in special]
         order = F.col("_order") if "_order" in df.columns else F.lit("")
+        values = F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"})
         rows = df.select(*by, F.lit(idx).alias("_sheet"), order.cast("string").alias("_order"),
-                         F.to_json(F.struct(*[F.col(c) for c in value_cols]),
-                                   {"ignoreNullFields": "false"}).alias("_values"))
-        rows = join_by(rows, parts, by, "left")
-        if name == detail_sheet:
-            part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64("_values"), F.col("_parts"))).otherwise(0)
-            rows = rows.withColumn("_part", part.cast("int"))
-        else:
-            rows = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        tagged.append(rows.drop("_parts"))
+                         values.alias("_values"), *([part.alias("_part")] if name == detail_sheet else []))
+        if name != detail_sheet:
+            rows = join_by(rows, parts, by, "left").withColumn("_part", F.coalesce("_part", F.lit("all")))
+        tagged.append(rows)
     union = tagged[0]
     for t in tagged[1:]:
         union = union.unionByName(t)
@@ -124,14 +129,14 @@ def write_workbooks(sheets: Sequence[tuple[str, Sequence[str], DataFrame]], deta
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         key = {c: _plain(pdf[c].iloc[0]) for c in by}
-        part = int(pdf["_part"].iloc[0])
+        part = pdf["_part"].iloc[0]
         built = []
         for i, (name, headers) in enumerate(zip(names, header_lists)):
             sub = pdf[pdf["_sheet"] == i].sort_values("_order", kind="stable")
             built.append((name, headers, [list(json.loads(v).values()) for v in sub["_values"]]))
         data = xlsx.write_workbook(built)
-        label = "_".join(f"{c}={'null' if v is None else v}" for c, v in key.items()) or "all"
-        path = f"{base}/{file_stem}_{label}_part{part:04d}.xlsx"
+        label = "_".join(f"{c}={'null' if v is None else quote(str(v), safe='')}" for c, v in key.items()) or "all"
+        path = f"{base}/{label}/{file_stem}_{part}.xlsx"
         write_file(path, data)
         row = {**key, "part": part, "path": path, "n_bytes": len(data),
                "n_detail_rows": len(built[detail_idx][2])}

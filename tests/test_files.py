@@ -145,21 +145,24 @@ def test_report_workbooks_per_employee(spark, scratch):
     cols = ("source string, row_no bigint, employee_id bigint, date_raw string, clock_in string, "
             "break_start string, break_end string, clock_out string, loaded_at timestamp")
     t = dt.datetime(2025, 2, 1)
-    rows = [("f1", i, 1 if i % 3 else None, f"{i:02d}/01/2025", "08:00", "12:00", "13:00", "17:00", t) for i in range(1, 29)]
+    rows = [("f1", i, 1, f"{1 + i % 28:02d}/{1 + i % 12:02d}/{2024 + i % 2}", "08:00", "12:00", "13:00", "17:00", t)
+            for i in range(300)]
+    rows += [(f"t{i % 2}", i, None, "05/01/2025", "08:00", "12:00", "13:00", "17:00", t) for i in range(200)]
+    rows += [("t0", 999, None, "05/02/2025", "08:00", "", "", "12:00", t), ("f2", 1, 2, "no date", "08:00", "", "", "9:00", t)]
     days = records.punch_days(spark.createDataFrame(rows, cols), "app", dated_only=False)
-    written = file_jobs.write_report_workbooks_for(days, ["employee_id"], report.APP, scratch, max_rows=5).collect()
+    written = file_jobs.write_report_workbooks_for(days, ["employee_id"], report.APP, scratch).collect()
     per_emp = {}
     for w in written:
-        per_emp.setdefault(w.employee_id, []).append(w)
-    assert sum(w.n_detail_rows for w in written) == 28
-    assert all(w.n_detail_rows <= 8 for w in written)
-    assert len(per_emp[1]) == 4 and len(per_emp[None]) == 2
-    name, headers, first = xlsx.read_first_sheet(workbooks.read_file(written[0].path))
-    assert name == "Detalhes" and headers[-1] == "Semana" and headers[0] == "Data"
-    dates = [r[0] for r in first]
-    assert dates == sorted(dates, key=lambda d: d[6:] + d[3:5] + d[:2])
-    with zipfile.ZipFile(io.BytesIO(workbooks.read_file(written[0].path))) as zf:
-        assert "xl/worksheets/sheet4.xml" in zf.namelist()
+        per_emp.setdefault(w.employee_id, {})[w.part] = w.n_detail_rows
+    assert per_emp[1] == {"2024": 150, "2025": 150}
+    assert sorted(per_emp[None].values()) == [1, 100, 100] and per_emp[2] == {"all": 0}
+    for w in written:
+        with zipfile.ZipFile(io.BytesIO(workbooks.read_file(w.path))) as zf:
+            assert "xl/worksheets/sheet4.xml" in zf.namelist()
+        name, headers, detail = xlsx.read_first_sheet(workbooks.read_file(w.path))
+        assert name == "Detalhes" and headers[-1] == "Semana" and headers[0] == "Data"
+        dates = [r[0] for r in detail]
+        assert dates == sorted(dates, key=lambda d: d[6:] + d[3:5] + d[:2])
 
 
 def test_oversized_sheet_is_refused():
@@ -216,3 +219,47 @@ def test_image_reports_per_employee_by_badge(spark, scratch):
     detail = {r.employee_id: r.hours for r in spark.read.parquet(out["detail"]).collect()}
     assert detail == {7: 7.0, 9: 8.0, None: 6.0}
     assert {r.employee_id for r in spark.read.parquet(out["summary"]).collect()} == {7, 9, None}
+
+
+def test_odd_cells_of_a_workbook(spark, scratch):
+    good = hand_written_workbook()
+
+    def with_cell(cell: str) -> bytes:
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(out, "w") as new:
+            for name in old.namelist():
+                new.writestr(name, old.read(name).replace(b'<c r="A4" t="s"><v>2</v></c>', cell.encode()))
+        return out.getvalue()
+
+    iso = with_cell('<c r="A4" t="d"><v>2024-03-16T00:00:00</v></c>')
+    assert xlsx.read_first_sheet(iso)[2][2][0] == "2024-03-16 00:00:00"
+    assert xlsx.read_first_sheet(iso, formats=xlsx.TYPED)[2][0][:2] == ["15/03/2024", "08:00"]
+    files = [("a.xlsx", iso), ("b.xlsx", with_cell('<c r="A4" t="s"><v>99</v></c>')),
+             ("c.xlsx", with_cell('<c r="A4"><v>many</v></c>')), ("d.xlsx", good)]
+    rows = workbooks.scan_workbooks(spark.createDataFrame(files, "path string, content binary")).collect()
+    assert {r.source for r in rows if r.read_error} == {"b.xlsx", "c.xlsx"}
+    assert sum(not r.read_error for r in rows) == 6
+
+
+def test_badges_in_capitals_and_decomposed(spark):
+    from jornada.operators import ocr
+
+    texts = ["CRACHÁ: X1", "cracha\u0301 : X1", "CRACHA\u0301: X1", "Cracha: X1", "cracho: X1"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = ocr.with_employee(df, spark.createDataFrame([("X1", 5)], "badge string, employee_id bigint"))
+    assert {r.text: r.employee_id for r in found.collect()} == dict(zip(texts, [5, 5, 5, 5, None]))
+
+
+def test_only_bodies_that_are_one_json_object_give_text(spark):
+    from jornada.operators import ocr
+
+    # Replies made up for the test.
+    ok = '{"IsErroredOnProcessing":false,"ParsedResults":[{"ParsedText":"x"}]}'
+    bodies = {ok: "x", f" {ok}\n": "x", ok + " tail": "", ok + ok: "", ok + "]": "", ok + "}": "", f"{ok}, {ok}": "",
+              ok + ',"b":1': "", ok.replace("false", "true"): "", ok.replace("false", "null"): "x",
+              ok.replace("false", '"true"'): "x", ok.replace('"x"', "7"): "", ok.replace('{"P', '{"ParsedText":1,"P'): "x",
+              ok.replace('{"I', '{"IsErroredOnProcessing":true,"I'): "x", ok[:-1]: "", "": "", "null": "", f"[{ok}]": "",
+              ok.replace('"', "'"): ""}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.text for r in df.select("body", ocr.reply_text("body").alias("text")).collect()}
+    assert got == bodies

@@ -82,3 +82,49 @@ def test_incremental_runs_equal_full_recompute(spark, scratch):
     keyed = {(r.employee_id, r.month_label): (r.total_hours, r.n_rows) for r in got}
     assert keyed[(7, "2025-01")] == (8.0, 1) and keyed[(7, "2025-02")] == (10.0, 1)
     assert keyed[(None, "2025-01")] == (8.5, 1)
+
+
+def test_upsert_job_merges_files_that_came_since(spark, scratch):
+    base, target = os.path.join(scratch, "tables"), os.path.join(scratch, "target")
+    table = os.path.join(base, "punch_records.parquet")
+    df = rows(spark)
+    df.coalesce(1).write.parquet(table)
+    first = maintenance.upsert_punch_records(spark, base, target, n_buckets=8)
+    assert sorted(first.collect(), key=str) == sorted(records.current_rows(df).collect(), key=str)
+    # The same load year again: a new row, a correction, and an older version that comes late.
+    later = spark.createDataFrame([
+        ("f1", 9, 7, "08/01/2025", "08:00", "", "", "12:00", None, T0),
+        ("f1", 1, 7, "06/01/2025", "08:00", "12:00", "13:00", "18:00", "fixed", T0 + dt.timedelta(hours=1)),
+        ("t", 9, None, "5/1/2025", "08:00", "", "", "09:00", None, T0)], COLS)
+    later.coalesce(1).write.mode("append").parquet(table)
+    want = sorted(records.current_rows(df.union(later)).collect(), key=str)
+    for _ in range(2):
+        got = maintenance.upsert_punch_records(spark, base, target)
+        assert sorted(got.collect(), key=str) == want
+    assert len(os.listdir(os.path.join(target, "snapshots"))) == 2
+
+
+def test_increment_rewrites_only_the_buckets_it_touches(spark, scratch):
+    many = spark.range(300).select(
+        F.concat(F.lit("f"), F.col("id")).alias("source"), F.lit(1).cast("long").alias("row_no"),
+        (F.col("id") % 5).alias("employee_id"), F.lit("06/01/2025").alias("date_raw"), F.lit("08:00").alias("clock_in"),
+        F.lit("").alias("break_start"), F.lit("").alias("break_end"), F.lit("12:00").alias("clock_out"),
+        F.lit(T0).alias("loaded_at"))
+    first = maintenance.update_monthly_totals(spark, many, scratch)
+    one = many.filter("source = 'f3'").withColumn("loaded_at", F.lit(T0 + dt.timedelta(days=1))).withColumn(
+        "clock_out", F.lit("13:00"))
+    second = maintenance.update_monthly_totals(spark, many.union(one), scratch)
+    for table in ("records", "totals"):
+        assert len(second[table]) > 1 or table == "totals"
+        assert sum(second[table][b] != first[table].get(b) for b in second[table]) == 1
+    assert {r.employee_id: r.total_hours for r in maintenance.read_monthly_totals(spark, scratch).collect()} == {
+        e: 240.0 + (e == 3) for e in range(5)}
+
+
+def test_files_follow_the_data_not_the_tasks(spark, scratch):
+    from jornada.sources import sinks
+
+    df = spark.range(0, 40_000, 1, 40).withColumn("employee_id", F.col("id") % 6)
+    path = sinks.write_datasets({"d": df}, scratch, ["employee_id"])["d"]
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names) == 6
+    assert spark.read.parquet(path).count() == 40_000
