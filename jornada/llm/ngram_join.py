@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jornada import session
@@ -30,8 +30,9 @@ from jornada.llm.shared import keep_rows, row_hash, store
 
 REMEMBERED_WORDS = 500_000
 REMEMBERED_SETS = 200_000
-#: Sets that missed their pivot, per block, and sets held against a block at a time.
+#: Sets of one pivot that a task takes at once, and sets held against a block of them at a time.
 BLOCK, CHUNK = 1000, 250
+SIGNATURES = "array<struct<signature long, leader long, followed boolean>>"
 #: Odd multipliers that mix word hashes into n-gram hashes and elements into signatures.
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -120,6 +121,28 @@ def links(shared, size, other, percent: int):
     return 100 * shared >= percent * (size + other - shared)
 
 
+def name_leaders(doc_ids: list, signed: list[np.ndarray]) -> pa.ListArray:
+    """Each document's signatures with the first of these documents that has the same one.
+
+    A signature that many documents share is then known by one leader for each
+    chunk of rows, and its other documents by their leader.
+    """
+    lengths = [len(s) for s in signed]
+    flat = np.concatenate(signed)
+    ids = np.repeat(np.array([d or 0 for d in doc_ids], np.int64), lengths)
+    order = np.lexsort((ids, flat))
+    ordered = flat[order]
+    first = np.ones(len(flat), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    group = np.cumsum(first) - 1
+    leader, followed = np.empty_like(ids), np.empty(len(flat), bool)
+    leader[order] = ids[order][first][group]
+    followed[order] = np.bincount(group)[group] > 1 if len(flat) else followed
+    return pa.ListArray.from_arrays(
+        pa.array(np.cumsum([0, *lengths]).astype(np.int32)), pa.StructArray.from_arrays(
+            [pa.array(flat.view(np.int64)), pa.array(leader), pa.array(followed)], ["signature", "leader", "followed"]))
+
+
 def sign_texts(n: int, percent: int):
     """Each document's set size, set key and signatures.
 
@@ -133,7 +156,8 @@ def sign_texts(n: int, percent: int):
             for part in range(0, batch.num_rows, 1000):
                 piece = batch.slice(part, 1000)
                 sizes, keys, signed = [], [], []
-                for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"]):
+                doc_ids = piece["doc_id"].to_pylist()
+                for doc_id, text in zip(doc_ids, piece["text"]):
                     elements = shingles(text.as_py(), n, hashes)
                     key = xxhash.xxh3_128_digest(elements.tobytes())
                     sizes.append(len(elements))
@@ -145,38 +169,45 @@ def sign_texts(n: int, percent: int):
                     if len(seen) >= REMEMBERED_SETS:
                         seen.clear()
                     seen.add(key)
-                ends = np.cumsum([0, *map(len, signed)]).astype(np.int32)
-                flat = np.concatenate(signed).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [piece["doc_id"], piece["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                     name_leaders(doc_ids, signed)],
                     ["doc_id", "row_key", "n_shingles", "set_key", "signatures"])
 
     return sign
 
 
 def compare_with_pivot(n: int, percent: int):
-    """For rows of a document's and its pivot's texts: sizes, whether they link, and where they differ."""
+    """Sizes, whether they link, and where they differ, of each document's set and its pivot's.
+
+    Rows come sorted by (pivot, block, doc_id), so the pivot, the smallest id of
+    its block, stands before the others.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, pivot_text, pivot_set = WordHashes(), None, None
+        hashes, pivot, pivot_sets, leading = WordHashes(), None, [], False
         for batch in batches:
             for part in range(0, batch.num_rows, 500):
                 piece = batch.slice(part, 500)
-                sizes, linked, apart = [], [], []
-                for text, other in zip(piece["text"], piece["pivot_text"]):
-                    if pivot_set is None or other.as_py() != pivot_text:
-                        pivot_text = other.as_py()
-                        pivot_set = shingles(pivot_text, n, hashes)
+                rows, apart = [], [np.empty(0, np.uint64)]
+                for at, doc_id, text in zip(piece["pivot"].to_pylist(), piece["doc_id"].to_pylist(), piece["text"]):
                     elements = shingles(text.as_py(), n, hashes)
-                    differ = np.setxor1d(elements, pivot_set, assume_unique=True)
-                    shared = (len(elements) + len(pivot_set) - len(differ)) // 2
-                    sizes.append(len(elements))
-                    linked.append(links(shared, len(elements), len(pivot_set), percent))
-                    apart.append(differ)
-                ends = np.cumsum([0, *map(len, apart)]).astype(np.int32)
+                    if doc_id == at:
+                        if at != pivot or not leading:
+                            pivot, pivot_sets, leading = at, [], True
+                        if not any(np.array_equal(elements, s) for s in pivot_sets):
+                            pivot_sets.append(elements)
+                        continue
+                    leading = False
+                    for pivot_set in pivot_sets:
+                        differ = np.setxor1d(elements, pivot_set, assume_unique=True)
+                        shared = (len(elements) + len(pivot_set) - len(differ)) // 2
+                        rows.append((doc_id, at, len(elements), links(shared, len(elements), len(pivot_set), percent)))
+                        apart.append(differ)
+                ends = np.cumsum([len(d) for d in apart]).astype(np.int32)
+                columns = zip(list(zip(*rows)) or [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.bool_()))
                 yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], piece["pivot"], pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_()),
+                    [*(pa.array(c, t) for c, t in columns),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(apart).view(np.int64)))],
                     ["doc_id", "pivot", "size", "linked", "differ"])
 
@@ -287,18 +318,29 @@ def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     texts = docs.select("doc_id", row_hash("doc_id", "text").alias("row_key"), "text")
     signed = store(texts.mapInArrow(
         sign_texts(n, percent),
-        "doc_id long, row_key long, n_shingles long, set_key binary, signatures array<long>"), "join-signatures")
-
-    shared = signed.select("doc_id", F.explode("signatures").alias("signature"))
-    pivots = shared.groupBy("signature").agg(
-        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("last > pivot").drop("last")
-    pairs = store(shared.join(pivots, "signature").filter("doc_id > pivot").select("doc_id", "pivot").distinct(),
-                  "join-pairs")
-    plain = docs.select("doc_id", "text")
+        "doc_id long, row_key long, n_shingles long, set_key binary, "
+        f"signatures {SIGNATURES}"), "join-signatures")
+
+    shared = signed.select("doc_id", F.explode("signatures").alias("s")).select("doc_id", "s.*")
+    leaders = store(
+        shared.filter("doc_id = leader").select("signature", "leader", "followed")
+        .withColumn("pivot", F.min("leader").over(Window.partitionBy("signature")))
+        .filter("followed or leader > pivot"), "join-pivots")
+    followers = shared.filter("doc_id > leader").select("doc_id", "signature", "leader")
+    pairs = store(
+        leaders.select(F.col("leader").alias("doc_id"), "pivot")
+        .union(followers.join(leaders.filter("followed"), ["signature", "leader"]).select("doc_id", "pivot"))
+        .filter("doc_id > pivot").distinct(), "join-pairs")
+
+    # The pivot's text goes to every block of its documents, theirs to one.
+    blocks = pairs.groupBy("pivot").agg(F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
+    members = pairs.join(blocks, "pivot").select(
+        "doc_id", "pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")).union(blocks.select(
+            F.col("pivot").alias("doc_id"), "pivot", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")))
     compared = store(
-        pairs.join(plain, "doc_id")
-        .join(plain.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-        .select("doc_id", "pivot", "text", "pivot_text")
+        # Members grow with the documents: they are never broadcast, so the plan is the same at every size.
+        members.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
+        .repartition("pivot", "block").sortWithinPartitions("pivot", "block", "doc_id").select("pivot", "doc_id", "text")
         .mapInArrow(compare_with_pivot(n, percent),
                     "doc_id long, pivot long, size long, linked boolean, differ array<long>"), "join-compared")
 
