@@ -36,7 +36,7 @@ MAGIC = b"DACTOKEN"
 RANK_STEP = 512
 #: A file is closed when it has this many tokens; a document is never cut.
 FILE_TOKENS = 8_000_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 MANIFEST = "part int, number int, path string, n_docs long, n_tokens long"
 
 
