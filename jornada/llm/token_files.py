@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ RANK_STEP = 512
 #: A file is closed when it has this many tokens; a document is never cut.
 FILE_TOKENS = 8_000_000
 REMEMBERED_WORDS = 1_200_000
+#: Texts encoded at a time.
+CHUNK = 5000
 MANIFEST = "part int, number int, path string, n_docs long, n_tokens long"
 
 
@@ -123,18 +126,33 @@ class WordTokens(dict):
     """Token ids of white-space separated words as little-endian bytes, remembered up to a bound."""
 
     def __init__(self, tokenizer):
-        super().__init__({"": b""})
+        super().__init__()
         self.tokenizer = tokenizer
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text.
+
+        The words of all texts are numbered first, so that each distinct one is
+        looked up once and its ids are copied to its places.
+        """
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self) > REMEMBERED_WORDS:
+            common = {w: self[w] for w in distinct if w in self}
             self.clear()
-            self[""] = b""
-        unknown = [w for w in set(words) if w not in self]
+            self.update(common)
+        unknown = [w for w in distinct if w not in self]
         for word, coded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
             self[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        coded = [self[w] for w in distinct]
+        lengths = np.array([len(c) // 4 for c in coded], np.int32)
+        table = pa.ListArray.from_arrays(
+            np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(np.frombuffer(b"".join(coded), "<u4")))
+        ids = table.take(numbered.indices).flatten().to_numpy()
+        before = np.concatenate([[0], np.cumsum(lengths[numbered.indices.to_numpy()], dtype=np.int64)])
+        ends = before[np.cumsum(pc.list_value_length(words).to_numpy())]
+        return (ids[start:end] for start, end in zip([0, *ends], ends))
 
 
 @functools.lru_cache(1)
@@ -150,14 +168,14 @@ def write_files(tokenizer, end_id: int, out_dir: str, file_tokens: int):
     """Encode rows sorted by document and write them to files; a manifest row for each."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_tokens(tokenizer.value), np.array([end_id], "<u4").tobytes()
+        words, end = word_tokens(tokenizer.value), np.array([end_id], "<u4")
         part, number, doc_ids, starts, coded = TaskContext.get().partitionId(), 0, [], [0], []
 
         def close() -> pa.RecordBatch:
             nonlocal number, doc_ids, starts, coded
             # A repeated task writes under another name; only listed files count.
             path = f"{out_dir}/{part:06d}-{number:04d}-{uuid.uuid4().hex}.tokens"
-            write_file(path, pack(doc_ids, starts, np.frombuffer(b"".join(coded), "<u4")))
+            write_file(path, pack(doc_ids, starts, np.concatenate(coded)))
             row = [part, number, path, len(doc_ids), starts[-1]]
             number, doc_ids, starts, coded = number + 1, [], [0], []
             return pa.RecordBatch.from_arrays(
@@ -165,12 +183,15 @@ def write_files(tokenizer, end_id: int, out_dir: str, file_tokens: int):
                 ["part", "number", "path", "n_docs", "n_tokens"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                coded += [words.encode(text.as_py() or ""), end]
-                doc_ids.append(doc_id)
-                starts.append(starts[-1] + len(coded[-2]) // 4 + 1)
-                if starts[-1] >= file_tokens:
-                    yield close()
+            for at in range(0, batch.num_rows, CHUNK):
+                piece = batch.slice(at, CHUNK)
+                texts = pc.fill_null(piece["text"], "")
+                for doc_id, ids in zip(piece["doc_id"].to_pylist(), words.encode(texts)):
+                    coded += [ids, end]
+                    doc_ids.append(doc_id)
+                    starts.append(starts[-1] + len(ids) + 1)
+                    if starts[-1] >= file_tokens:
+                        yield close()
         if doc_ids:
             yield close()
 
