@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 13
 #: Trusted documents the target model is fitted on, at most.
 TRUSTED_DOCS = 20_000
-THRESHOLD = -0.5
+#: Set from held-out labels. Rare words share buckets with common ones, so junk scores little lower than good text.
+THRESHOLD = -0.05
 SPACES = "\t\n\x0b\x0c\r"
 
 
