@@ -34,8 +34,8 @@ SPANS = "array<struct<start int, kind int, stop int, value long>>"
 
 
 def looks_random(token: str, least_bits: float = 3.0) -> bool:
-    """Letters and several digits, with at least so many bits of entropy a character."""
-    if sum(c.isdigit() for c in token) < 4 or not any(c.isalpha() for c in token):
+    """Letters with digits or in both cases, with at least so many bits of entropy a character."""
+    if sum(any(map(kind, token)) for kind in (str.isdigit, str.isupper, str.islower)) < 2:
         return False
     n = len(token)
     return -sum(c / n * math.log2(c / n) for c in Counter(token).values()) >= least_bits
