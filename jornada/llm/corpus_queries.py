@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada import session
-from jornada.llm import (chat_format, exact_dedup, mixing, ngram_join, quality_rules, secret_scan,
-                         sentencepiece_codec, sharding, token_files, url_filter)
+from jornada.llm import (chat_format, exact_dedup, fingerprints, lexical_search, merkle, mixing, ngram_join,
+                         quality_rules, secret_scan, sentencepiece_codec, sharding, token_files, url_filter)
 from jornada.llm.shared import store
 
 URL_RULES = [
@@ -113,3 +113,36 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     return mixing.plan_mix(table(spark, base_dir, "documents"), SOURCE_WEIGHTS).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prove every document against the root of its manifest, and catch texts changed since.
+
+    As a drill, the text of one document in five is put into lower case before it is checked.
+    """
+    docs = table(spark, base_dir, "documents")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    leaf = lambda text: merkle.digest_values(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                         F.when(changed, leaf(F.translate("text", upper, lower))).alias("changed_leaf"))
+    proven = merkle.prove_rows(leaves, "leaf", "source", ["doc_id"])
+    folded = merkle.fold_path(F.coalesce("changed_leaf", "leaf"), F.col("path"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.digest_path(F.col("path")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return lexical_search.search_documents(
+        table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), most=20)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to its edited text and to the next document."""
+    found = fingerprints.fingerprint_documents(table(spark, base_dir, "documents"))
+    text = lambda c: F.lower(F.hex(c))
+    return found.select(
+        "doc_id", "n_chars", text("edited_digest").alias("edited_sha256"), text("fingerprint").alias("fingerprint"),
+        text("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
