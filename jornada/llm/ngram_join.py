@@ -8,14 +8,16 @@ full. A set's signatures are hashes of its elements in each two parts of each
 partition: sets that link share one.
 
 The sets that share a signature are compared with one of them, their pivot,
-not with each other. What remains are pairs that share a pivot and do not both
-link to it. Two sets differ by the symmetric difference of their differences
-from the pivot, so those few elements suffice to settle the rest: sets that
-missed the pivot are held, in blocks, against all sets of that pivot.
+not with each other. What remains are links between sets that share a pivot and
+are not connected yet. Most sets of a common pivot share one passage and no more,
+so short sketches go first: counts of a set's elements in a few cells. Two sets
+differ at least as much as their counts do, which rules out nearly all pairs that
+don't link; texts are compared for the others only.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +32,10 @@ from jornada.llm.shared import keep_rows, row_hash, store
 
 REMEMBERED_WORDS = 500_000
 REMEMBERED_SETS = 200_000
-#: Sets of one pivot that a task takes at once, and sets held against a block of them at a time.
-BLOCK, CHUNK = 1000, 250
+#: Sets of one pivot that a task takes at once.
+BLOCK = 1000
+#: Parts in which signatures are grouped one after the other, so that disks hold one part at a time.
+ROUNDS = 4
 SIGNATURES = "array<struct<signature long, leader long, followed boolean>>"
 #: Odd multipliers that mix word hashes into n-gram hashes and elements into signatures.
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -144,7 +148,7 @@ def name_leaders(doc_ids: list, signed: list[np.ndarray]) -> pa.ListArray:
 
 
 def sign_texts(n: int, percent: int):
-    """Each document's set size, set key and signatures.
+    """Each document's set size, set key, sketch and signatures.
 
     Copies of a set that the task remembers get no signatures: the set key
     ties them to the first.
@@ -155,7 +159,7 @@ def sign_texts(n: int, percent: int):
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
                 piece = batch.slice(part, 1000)
-                sizes, keys, signed = [], [], []
+                sizes, keys, sketches, signed = [], [], [], []
                 doc_ids = piece["doc_id"].to_pylist()
                 for doc_id, text in zip(doc_ids, piece["text"]):
                     elements = shingles(text.as_py(), n, hashes)
@@ -164,21 +168,92 @@ def sign_texts(n: int, percent: int):
                     keys.append(key if len(elements) else None)
                     if doc_id is None or key in seen:
                         signed.append(elements[:0])
+                        sketches.append(None)
                         continue
                     signed.append(signatures.of(elements))
+                    sketches.append(sketch(elements))
                     if len(seen) >= REMEMBERED_SETS:
                         seen.clear()
                     seen.add(key)
                 yield pa.RecordBatch.from_arrays(
                     [piece["doc_id"], piece["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     name_leaders(doc_ids, signed)],
-                    ["doc_id", "row_key", "n_shingles", "set_key", "signatures"])
+                     pa.array(sketches, pa.binary()), name_leaders(doc_ids, signed)],
+                    ["doc_id", "row_key", "n_shingles", "set_key", "sketch", "signatures"])
 
     return sign
 
 
-def compare_with_pivot(n: int, percent: int):
-    """Sizes, whether they link, and where they differ, of each document's set and its pivot's.
+def sketch(elements: np.ndarray) -> bytes:
+    """How many elements fall into each of some 2 to 4 times fewer cells, a power of two."""
+    bits = max(0, len(elements).bit_length() - 2)
+    cells = np.bincount((elements >> np.uint64(32) >> np.uint64(32 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+
+
+def possible_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with those of the same or a larger size that its sketch doesn't rule out."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, cells = sizes[order], np.array([len(sketches[i]) for i in order])
+    folded = {}
+
+    def counts(of: int, to: int) -> tuple[int, np.ndarray]:
+        """First place and counts of the sketches with ``of`` cells, added up to ``to`` cells."""
+        if (of, to) not in folded:
+            rows = np.flatnonzero(cells == of)
+            flat = np.frombuffer(b"".join(sketches[order[r]] for r in rows), np.uint8)
+            folded[of, to] = rows[0], flat.reshape(len(rows), to, of // to).sum(2, dtype=np.int32)
+        return folded[of, to]
+
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    for i, end in enumerate(ends):
+        first, own = counts(cells[i], cells[i])
+        for of in np.unique(cells[i:end]):
+            start, others = counts(of, cells[i])
+            low, high = max(i + 1, start), min(end, start + len(others))
+            if low < high:
+                apart = np.abs(others[low - start:high - start] - own[i - first]).sum(1)
+                close = links((sizes[i] + sizes[low:high] - apart) // 2, sizes[i], sizes[low:high], percent)
+                if close.any():
+                    yield order[i], order[low:high][close]
+
+
+def near_pivot(percent: int):
+    """Pairs of a document and its pivot that their sketches don't rule out."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = zip(batch["size"].to_pylist(), batch["pivot_size"].to_pylist())
+            sketches = zip(batch["sketch"].to_pylist(), batch["pivot_sketch"].to_pylist())
+            keep = [any(True for _ in possible_links(np.array(n), s, percent)) for n, s in zip(sizes, sketches)]
+            yield batch.select(["doc_id", "pivot"]).filter(pa.array(keep, pa.bool_()))
+
+    return near
+
+
+def near_in_group(percent: int, most: int):
+    """Possible links between unconnected sets of one pivot, from one or two of its blocks.
+
+    For a set and a component, no more than ``most`` links; ``cut`` tells that there are others.
+    """
+
+    def near(group: pa.Table) -> pa.Table:
+        ids, blocks, component = (group[c].to_numpy() for c in ("doc_id", "block", "component"))
+        two = group["first"][0] != group["second"][0]
+        edges = []
+        for i, others in possible_links(group["size"].to_numpy(), group["sketch"].to_pylist(), percent):
+            others = others[component[others] != component[i]]
+            others = others[blocks[others] != blocks[i]] if two else others
+            by = others[np.argsort(component[others], kind="stable")]
+            nth = np.arange(len(by)) - np.searchsorted(component[by], component[by])
+            edges += [(max(ids[i], ids[j]), min(ids[i], ids[j]), len(by) > (nth < most).sum()) for j in by[nth < most]]
+        return pa.table([pa.array([e[k] for e in edges], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.bool_()))],
+                        names=["doc_id", "pivot", "cut"])
+
+    return near
+
+
+def compare_texts(n: int, percent: int):
+    """Links between documents and their pivot.
 
     Rows come sorted by (pivot, block, doc_id), so the pivot, the smallest id of
     its block, stands before the others.
@@ -187,122 +262,84 @@ def compare_with_pivot(n: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, pivot, pivot_sets, leading = WordHashes(), None, [], False
         for batch in batches:
-            for part in range(0, batch.num_rows, 500):
-                piece = batch.slice(part, 500)
-                rows, apart = [], [np.empty(0, np.uint64)]
-                for at, doc_id, text in zip(piece["pivot"].to_pylist(), piece["doc_id"].to_pylist(), piece["text"]):
-                    elements = shingles(text.as_py(), n, hashes)
-                    if doc_id == at:
-                        if at != pivot or not leading:
-                            pivot, pivot_sets, leading = at, [], True
-                        if not any(np.array_equal(elements, s) for s in pivot_sets):
-                            pivot_sets.append(elements)
-                        continue
-                    leading = False
-                    for pivot_set in pivot_sets:
-                        differ = np.setxor1d(elements, pivot_set, assume_unique=True)
-                        shared = (len(elements) + len(pivot_set) - len(differ)) // 2
-                        rows.append((doc_id, at, len(elements), links(shared, len(elements), len(pivot_set), percent)))
-                        apart.append(differ)
-                ends = np.cumsum([len(d) for d in apart]).astype(np.int32)
-                columns = zip(list(zip(*rows)) or [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.bool_()))
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, t) for c, t in columns),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(apart).view(np.int64)))],
-                    ["doc_id", "pivot", "size", "linked", "differ"])
+            found = []
+            for at, doc_id, text in zip(batch["pivot"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
+                elements = shingles(text.as_py(), n, hashes)
+                if doc_id == at:
+                    if at != pivot or not leading:
+                        pivot, pivot_sets, leading = at, [], True
+                    pivot_sets.append(elements)
+                    continue
+                leading = False
+                shared = [len(np.intersect1d(elements, s, assume_unique=True)) for s in pivot_sets]
+                if any(links(k, len(elements), len(s), percent) for k, s in zip(shared, pivot_sets)):
+                    found.append((doc_id, at))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["u", "v"])
 
     return compare
 
 
-class Block:
-    """Sets that missed one pivot, to hold other sets of that pivot against."""
-
-    def __init__(self, pivot: int, percent: int):
-        self.pivot, self.percent = pivot, percent
-        self.ids, self.sizes, self.differ, self.group = [], [], [], []
-        self.elements = None
-
-    def add(self, doc_id: int, size: int, differ: np.ndarray) -> None:
-        self.group.append(len(self.ids))
-        self.ids.append(doc_id)
-        self.sizes.append(size)
-        self.differ.append(differ)
-
-    def _find(self, i: int) -> int:
-        while self.group[i] != i:
-            i = self.group[i] = self.group[self.group[i]]
-        return i
-
-    def against(self, ids: list, sizes: list, linked: list, differ: list) -> list[tuple[int, int]]:
-        """Links of these sets with the block's, as few as tie together what they connect.
-
-        Sets that link to the pivot stand for it, as they are connected already.
-        """
-        if not self.ids:
-            return []
-        if self.elements is None:
-            self.group.append(len(self.ids))  # the pivot
-            owners = np.repeat(np.arange(len(self.ids)), [len(d) for d in self.differ])
-            flat = np.concatenate(self.differ)
-            order = np.argsort(flat, kind="stable")
-            self.elements, self.owners = flat[order], owners[order]
-            self.lengths = np.array([len(d) for d in self.differ])
-            self.differ = None
-        flat = np.concatenate(differ)
-        rows = np.repeat(np.arange(len(ids)), [len(d) for d in differ])
-        start = np.searchsorted(self.elements, flat, "left")
-        found = np.searchsorted(self.elements, flat, "right") - start
-        within = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
-        owner = self.owners[np.repeat(start, found) + within]
-        common = np.bincount(np.repeat(rows, found) * len(self.ids) + owner,
-                             minlength=len(ids) * len(self.ids)).reshape(len(ids), -1)
-        size, other = np.array(sizes)[:, None], np.array(self.sizes)[None]
-        apart = np.array([len(d) for d in differ])[:, None] + self.lengths[None] - 2 * common
-        close = links((size + other - apart) // 2, size, other, self.percent)
-        edges = []
-        for row in np.flatnonzero(close.any(1)):
-            groups = {self._find(i): i for i in np.flatnonzero(close[row])}
-            if linked[row]:
-                groups.pop(self._find(len(self.ids)), None)
-            to = self.pivot if linked[row] else ids[row]
-            edges += [(to, self.ids[i]) for i in groups.values() if self.ids[i] != to]
-            joined = self._find(len(self.ids)) if linked[row] else next(iter(groups))
-            for g in groups:
-                self.group[g] = joined
-        return edges
-
-
-def settle_blocks(percent: int):
-    """Links among sets of one pivot, from rows sorted by (pivot, block, held)."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, block = None, None
-        for batch in batches:
-            edges, waiting = [], []
-
-            def flush():
-                if waiting:
-                    edges.extend(block.against(*map(list, zip(*waiting))))
-                    waiting.clear()
-
-            for pivot, number, held, doc_id, size, linked, differ in zip(
-                    *(batch[c].to_pylist() for c in ("pivot", "block", "held", "doc_id", "size", "linked")),
-                    batch["differ"]):
-                if (pivot, number) != at:
-                    flush()
-                    at, block = (pivot, number), Block(pivot, percent)
-                differ = differ.values.to_numpy(zero_copy_only=False)
-                if held:
-                    waiting.append((doc_id, size, linked, differ))
-                    if len(waiting) == CHUNK:
-                        flush()
-                else:
-                    block.add(doc_id, size, differ)
-            flush()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], ["u", "v"])
-
-    return settle
+def linked_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (``doc_id``, and ``pivot``, the smaller id) whose texts link, as edges (``u``, ``v``)."""
+    # The pivot's text goes to every block of its documents, theirs to one.
+    blocks = pairs.groupBy("pivot").agg(F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
+    members = pairs.join(blocks, "pivot").select(
+        "doc_id", "pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")).union(blocks.select(
+            F.col("pivot").alias("doc_id"), "pivot", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")))
+    # Members grow with the documents: they are never broadcast, so the plan is the same at every size.
+    return store(
+        members.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
+        .repartition("pivot", "block").sortWithinPartitions("pivot", "block", "doc_id").select("pivot", "doc_id", "text")
+        .mapInArrow(compare_texts(n, percent), "u long, v long"), "join-links", free=True)
+
+
+def pairs_by_signature(signed: DataFrame) -> DataFrame:
+    """Documents that share a signature with a smaller one, their pivot: ``doc_id`` and ``pivot``."""
+    parts = []
+    for part in range(ROUNDS):
+        shared = signed.select("doc_id", F.explode(F.filter(
+            "signatures", lambda s: F.pmod(s["signature"], F.lit(ROUNDS)) == part)).alias("s")).select("doc_id", "s.*")
+        leaders = store(
+            shared.filter("doc_id = leader").select("signature", "leader", "followed")
+            .withColumn("pivot", F.min("leader").over(Window.partitionBy("signature")))
+            .filter("followed or leader > pivot"), "join-pivots", free=True)
+        followers = shared.filter("doc_id > leader").select("doc_id", "signature", "leader")
+        parts.append(store(
+            leaders.select(F.col("leader").alias("doc_id"), "pivot")
+            .union(followers.join(leaders.filter("followed"), ["signature", "leader"]).select("doc_id", "pivot"))
+            .filter("doc_id > pivot").distinct(), "join-pairs", free=True))
+    return functools.reduce(DataFrame.union, parts).distinct()
+
+
+def links_within_groups(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, edges: DataFrame, n: int,
+                        percent: int) -> DataFrame:
+    """Add to ``edges`` the links that connect sets of one pivot which are not connected yet.
+
+    A set is held against few members of another component at first. Most of them
+    link, which joins the components; for the others more members follow, until none is left.
+    """
+    members = store(pairs.union(pairs.select(F.col("pivot").alias("doc_id"), "pivot").distinct()).join(
+        sketches, "doc_id"), "join-members", free=True)
+    most = 8
+    while True:
+        found = connected_components(edges)
+        placed = members.join(found, F.col("doc_id") == F.col("node"), "left").withColumn(
+            "component", F.coalesce("component", "doc_id")).drop("node")
+        open_ = placed.groupBy("pivot").agg(
+            F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"),
+            (F.min("component") < F.max("component")).alias("apart")).filter("apart").drop("apart")
+        block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+        dealt = placed.join(open_, "pivot").withColumn("block", block).withColumn(
+            "other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        near = store(
+            dealt.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+            .groupBy("pivot", "first", "second").applyInArrow(
+                near_in_group(percent, most), "doc_id long, pivot long, cut boolean")
+            .groupBy("doc_id", "pivot").agg(F.max("cut").alias("cut")), "join-near", free=True)
+        edges = edges.union(linked_pairs(docs, near.drop("cut"), n, percent))
+        if not near.filter("cut").limit(1).count():
+            return edges
+        most *= 8
 
 
 def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
@@ -318,48 +355,20 @@ def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     texts = docs.select("doc_id", row_hash("doc_id", "text").alias("row_key"), "text")
     signed = store(texts.mapInArrow(
         sign_texts(n, percent),
-        "doc_id long, row_key long, n_shingles long, set_key binary, "
+        "doc_id long, row_key long, n_shingles long, set_key binary, sketch binary, "
         f"signatures {SIGNATURES}"), "join-signatures")
-
-    shared = signed.select("doc_id", F.explode("signatures").alias("s")).select("doc_id", "s.*")
-    leaders = store(
-        shared.filter("doc_id = leader").select("signature", "leader", "followed")
-        .withColumn("pivot", F.min("leader").over(Window.partitionBy("signature")))
-        .filter("followed or leader > pivot"), "join-pivots")
-    followers = shared.filter("doc_id > leader").select("doc_id", "signature", "leader")
-    pairs = store(
-        leaders.select(F.col("leader").alias("doc_id"), "pivot")
-        .union(followers.join(leaders.filter("followed"), ["signature", "leader"]).select("doc_id", "pivot"))
-        .filter("doc_id > pivot").distinct(), "join-pairs")
-
-    # The pivot's text goes to every block of its documents, theirs to one.
-    blocks = pairs.groupBy("pivot").agg(F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
-    members = pairs.join(blocks, "pivot").select(
-        "doc_id", "pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")).union(blocks.select(
-            F.col("pivot").alias("doc_id"), "pivot", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")))
-    compared = store(
-        # Members grow with the documents: they are never broadcast, so the plan is the same at every size.
-        members.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
-        .repartition("pivot", "block").sortWithinPartitions("pivot", "block", "doc_id").select("pivot", "doc_id", "text")
-        .mapInArrow(compare_with_pivot(n, percent),
-                    "doc_id long, pivot long, size long, linked boolean, differ array<long>"), "join-compared")
-
-    missed = compared.filter("not linked").groupBy("pivot").agg(F.count(F.lit(1)).alias("missed"))
-    open_ = compared.join(missed, "pivot").withColumn("blocks", F.expr(f"(missed + {BLOCK - 1}) div {BLOCK}"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    columns = ["pivot", "block", "held", "doc_id", "size", "linked", "differ"]
-    rows = open_.filter("not linked").withColumn("block", own).withColumn("held", F.lit(False)).select(columns).union(
-        open_.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("held", F.lit(True)).select(columns))
-    settled = rows.repartition("pivot", "block").sortWithinPartitions("pivot", "block", "held").mapInArrow(
-        settle_blocks(percent), "u long, v long")
-
+    pairs = store(pairs_by_signature(signed), "join-pairs", free=True)
+
+    signers = signed.filter("size(signatures) > 0")
+    sketches = signers.select("doc_id", F.col("n_shingles").alias("size"), "sketch")
+    pivots = sketches.toDF("pivot", "pivot_size", "pivot_sketch")
+    alike = pairs.join(sketches, "doc_id").join(pivots, "pivot").filter(
+        f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)").mapInArrow(
+        near_pivot(percent), "doc_id long, pivot long").distinct()
     classes = signed.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    signers = signed.filter("size(signatures) > 0").join(classes, "set_key").select(
-        F.col("doc_id").alias("u"), F.col("first_id").alias("v"))
-    found = connected_components(
-        compared.filter("linked").select(F.col("doc_id").alias("u"), F.col("pivot").alias("v"))
-        .union(settled).union(signers))
+    equal = signers.join(classes, "set_key").select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))
+    edges = linked_pairs(docs, store(alike, "join-near", free=True), n, percent).union(equal)
+    found = connected_components(links_within_groups(docs, pairs, sketches, edges, n, percent))
     return (
         signed.select("doc_id", "row_key", "n_shingles", "set_key").join(classes, "set_key", "left")
         .join(found, F.col("first_id") == F.col("node"), "left")

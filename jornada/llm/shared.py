@@ -11,18 +11,26 @@ from jornada import session
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: One word: a run of characters that are not ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
+def store(df: DataFrame, job: str, free: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and read it from there.
 
     Later steps read only the columns they need, and a lost executor costs a
-    re-read instead of a recomputation.
+    re-read instead of a recomputation. With ``free``, the shuffle files behind
+    ``df`` are removed once it is written.
     """
-    path = session.run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, session.run_dir(df.sparkSession, job)
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, str(free or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -65,6 +65,33 @@ def test_many_blocks_lose_no_link(spark, monkeypatch, odd_docs, odd_rows):
     assert Counter(map(tuple, got)) == near_reference(odd_rows, 3, 90)
 
 
+def test_sketches_rule_out_no_link():
+    rng = np.random.default_rng(8)
+    base = np.unique(ngram_join.mix(rng.integers(0, 2**63, 900).astype(np.uint64)))
+    sets = [np.unique(np.concatenate([rng.permutation(base)[:k], rng.integers(0, 2**64, extra, np.uint64)]))
+            for k in (0, 1, 2, 7, 40, 300, 600, 640, 700, 890, 900) for extra in (1, 30, 200)]
+    for percent in (40, 80, 90):
+        found = {frozenset((i, j)) for i, others in ngram_join.possible_links(
+            np.array([len(s) for s in sets]), [ngram_join.sketch(s) for s in sets], percent) for j in others}
+        linked = {frozenset((i, j)) for i in range(len(sets)) for j in range(i) if ngram_join.links(
+            len(np.intersect1d(sets[i], sets[j])), len(sets[i]), len(sets[j]), percent)}
+        assert linked <= found and len(found) < len(sets) ** 2 / 3
+
+
+def test_unlike_sets_of_a_common_passage(spark):
+    # Made-up words: all share a passage, and pairs within a family link, but hardly any with the first document.
+    rng = random.Random(9)
+    passage, rows = [f"p{i}" for i in range(60)], []
+    for family in range(40):
+        own = [f"f{family}w{i}" for i in range(60)]
+        for _ in range(9):
+            changed = list(own)
+            changed[rng.randrange(60)] = f"x{rng.random()}"
+            rows.append((len(rows), " ".join(passage + changed)))
+    got = ngram_join.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert Counter(map(tuple, got.drop("row_key").collect())) == near_reference(rows, 3, 90)
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for percent in (50, 80, 90):
