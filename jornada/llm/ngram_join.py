@@ -10,9 +10,9 @@ partition: sets that link share one.
 The sets that share a signature are compared with one of them, their pivot,
 not with each other. What remains are links between sets that share a pivot and
 are not connected yet. Most sets of a common pivot share one passage and no more,
-so short sketches go first: counts of a set's elements in a few cells. Two sets
-differ at least as much as their counts do, which rules out nearly all pairs that
-don't link; texts are compared for the others only.
+so short sketches go first: a bit tells whether a cell holds an odd number of a
+set's elements. Two sets differ in at least as many elements as their sketches in
+bits, which rules out nearly all pairs that don't link; texts are compared for the others only.
 """
 
 from __future__ import annotations
@@ -184,34 +184,37 @@ def sign_texts(n: int, percent: int):
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """How many elements fall into each of some 2 to 4 times fewer cells, a power of two."""
-    bits = max(0, len(elements).bit_length() - 2)
-    cells = np.bincount((elements >> np.uint64(32) >> np.uint64(32 - bits)).astype(np.int64), minlength=1 << bits)
-    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+    """A bit for each of 2 to 4 times as many cells as elements: whether an odd number of them falls there."""
+    bits = max(6, len(elements).bit_length() + 1)
+    cells = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.packbits((cells & 1).astype(bool), bitorder="little").tobytes()
 
 
 def possible_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each set with those of the same or a larger size that its sketch doesn't rule out."""
     order = np.argsort(sizes, kind="stable")
-    sizes, cells = sizes[order], np.array([len(sketches[i]) for i in order])
+    sizes, lengths = sizes[order], np.array([len(sketches[i]) for i in order])
     folded = {}
 
-    def counts(of: int, to: int) -> tuple[int, np.ndarray]:
-        """First place and counts of the sketches with ``of`` cells, added up to ``to`` cells."""
+    def parities(of: int, to: int) -> tuple[int, np.ndarray]:
+        """First place and bits of the sketches of ``of`` bytes, with cells joined until ``to`` bytes are left."""
         if (of, to) not in folded:
-            rows = np.flatnonzero(cells == of)
-            flat = np.frombuffer(b"".join(sketches[order[r]] for r in rows), np.uint8)
-            folded[of, to] = rows[0], flat.reshape(len(rows), to, of // to).sum(2, dtype=np.int32)
+            rows = np.flatnonzero(lengths == of)
+            bits = np.frombuffer(b"".join(sketches[order[r]] for r in rows), np.uint8)
+            for _ in range(int(of // to).bit_length() - 1):
+                cells = np.unpackbits(bits, bitorder="little")
+                bits = np.packbits(cells[0::2] ^ cells[1::2], bitorder="little")
+            folded[of, to] = rows[0], bits.view(np.uint64).reshape(len(rows), -1)
         return folded[of, to]
 
     ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for i, end in enumerate(ends):
-        first, own = counts(cells[i], cells[i])
-        for of in np.unique(cells[i:end]):
-            start, others = counts(of, cells[i])
+        first, own = parities(lengths[i], lengths[i])
+        for of in np.unique(lengths[i:end]):
+            start, others = parities(of, lengths[i])
             low, high = max(i + 1, start), min(end, start + len(others))
             if low < high:
-                apart = np.abs(others[low - start:high - start] - own[i - first]).sum(1)
+                apart = np.bitwise_count(others[low - start:high - start] ^ own[i - first]).sum(1, dtype=np.int64)
                 close = links((sizes[i] + sizes[low:high] - apart) // 2, sizes[i], sizes[low:high], percent)
                 if close.any():
                     yield order[i], order[low:high][close]
