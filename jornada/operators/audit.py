@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jornada.functions import periods, punches
 from jornada.functions.punches import is_day_off
+from jornada.operators import records
 
 CONTENT_COLUMNS = ("employee_id", "date_raw", "clock_in", "break_start", "break_end", "clock_out", "note")
 
@@ -96,3 +98,24 @@ def repeated_work_dates(days: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_set("source")).alias("sources"))
         .filter(F.col("n_rows") >= 2)
     )
+
+
+def restated_monthly_totals(punch_records: DataFrame) -> DataFrame:
+    """Employees' monthly app hours by first and by current versions of records, where they differ.
+
+    One aggregation per record finds both versions; each counts towards the
+    employee and month it names itself, so corrected dates move hours between months.
+    """
+    version = F.struct("employee_id", "date_raw", *records.PUNCH_TEXTS)
+    both = punch_records.groupBy(*records.RECORD_KEY).agg(
+        F.min_by(version, "loaded_at").alias("first"), F.max_by(version, "loaded_at").alias("current"))
+    counted = both.select(F.posexplode(F.array("first", "current")).alias("stands", "version")).select("stands", "version.*")
+    days = records.with_hours(records.with_minutes(records.with_work_date(counted)), "app", hours=None)
+    total = lambda stands: F.sum(F.when(F.col("stands") == stands, F.col("centihours")).otherwise(0))
+    return (
+        days.filter(F.col("work_date").isNotNull())
+        .groupBy("employee_id", periods.month_label("work_date").alias("month_label"))
+        .agg(total(0).alias("first"), total(1).alias("current")).filter("first != current")
+        .select("employee_id", "month_label", punches.centi_to_hours("first").alias("first_hours"),
+                punches.centi_to_hours("current").alias("current_hours"))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from jornada.plans.punch_sql import WORK_DATE, WEEK_LABEL, _clock, _hours
+from jornada.plans.punch_sql import DAYS_CTE, WEEK_LABEL, WORK_DATE, _clock, _hours
 
 # Replies with their recognised text ('' unless the body is a JSON object with a
 # present, non-true error flag and a non-empty results array whose first text is a string).
@@ -91,3 +91,28 @@ OCR_REPLIES_TO_REPORT_SQL = TEXT_CTE + f"""
 SELECT source, row_no, work_date, clock_in, break_start, break_end, clock_out,
        {_hours(2)} AS hours, {WEEK_LABEL} AS week_label
 FROM dated"""
+
+FORM_HOURS_AGAINST_RECORDS_SQL = TEXT_CTE + "," + DAYS_CTE.replace("WITH", "", 1) + f"""
+, form_parsed AS (
+  SELECT source, {WORK_DATE} AS work_date, {_clock('clock_in')} AS in_min, {_clock('break_start')} AS break_start_min,
+         {_clock('break_end')} AS break_end_min, {_clock('clock_out')} AS out_min
+  FROM latest_pairs
+), form AS (
+  SELECT f.source, m.employee_id, f.work_date, {_hours(2)} AS hours
+  FROM form_parsed f JOIN file_manifest m ON m.source = f.source
+  WHERE f.work_date IS NOT NULL AND m.employee_id IS NOT NULL
+), met AS (
+  SELECT *, (SELECT count(*) FROM days d WHERE d.employee_id = form.employee_id AND d.work_date = form.work_date) AS n
+  FROM form
+), both_sides AS (
+  SELECT source, employee_id, count(DISTINCT work_date) AS n_days,
+         count(DISTINCT work_date) FILTER (WHERE n > 0) AS n_recorded,
+         round(coalesce(sum(hours) FILTER (WHERE n > 0), 0), 2) AS form_hours
+  FROM met GROUP BY 1, 2
+), recorded AS (
+  SELECT f.source, sum(d.app_hours) AS hours
+  FROM (SELECT DISTINCT source, employee_id, work_date FROM form) f
+  JOIN days d ON d.employee_id = f.employee_id AND d.work_date = f.work_date GROUP BY 1
+)
+SELECT b.source, employee_id, n_days, n_recorded, form_hours, round(coalesce(hours, 0), 2) AS record_hours
+FROM both_sides b LEFT JOIN recorded r ON r.source = b.source"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada.functions import periods, punches
-from jornada.operators import audit, ordering, records, stats
+from jornada.operators import attendance, audit, ordering, records, scans, stats
 from jornada.sources import tables
 
 EMPLOYEE = ["employee_id"]
@@ -269,6 +269,31 @@ def record_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.record_corrections(_records(spark, base_dir).select(*cols))
 
 
+def restated_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly app hours per employee as first loaded and as they stand, where the two differ."""
+    return audit.restated_monthly_totals(_records(spark, base_dir))
+
+
+def unrecorded_weekdays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of weekdays without any record inside each employee's covered period."""
+    return attendance.unrecorded_weekdays(_days(spark, base_dir, profile=None))
+
+
+def hours_last_28_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App hours and days worked in the 28 calendar days up to each recorded day."""
+    return attendance.rolling_hours(_days(spark, base_dir), 28)
+
+
+def routine_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The date on which an employee's daily hours changed by more than one hour on average."""
+    return attendance.routine_changes(_days(spark, base_dir))
+
+
+def forms_scanned_twice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of scanned forms that show the same days but for misread ones."""
+    return scans.forms_alike(scans.shown_days(tables.read_table(spark, base_dir, "scanned_days")))
+
+
 def approx_hours_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily app hours per employee."""
     return stats.approx_quantiles(_days(spark, base_dir), EMPLOYEE, (0.5, 0.9), accuracy=10000)

@@ -446,3 +446,72 @@ FROM days GROUP BY employee_id, week_start"""
 SCAN_FORM_IMAGES_SQL = """
 SELECT path AS source, CAST(octet_length(content) AS BIGINT) AS n_bytes
 FROM form_images WHERE regexp_matches(lower(path), '\\.(jpg|jpeg|png)$')"""
+
+UNRECORDED_WEEKDAYS_SQL = DAYS_CTE + """
+, seen AS (SELECT DISTINCT employee_id, work_date FROM days WHERE employee_id IS NOT NULL),
+span AS (SELECT employee_id, min(work_date) AS lo, max(work_date) AS hi FROM seen GROUP BY 1),
+due AS (
+  SELECT employee_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span
+), weekdays AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY d) AS n FROM due WHERE isodow(d) <= 5
+), missing AS (
+  SELECT *, n - row_number() OVER (PARTITION BY employee_id ORDER BY d) AS run
+  FROM weekdays w WHERE NOT EXISTS (
+    SELECT 1 FROM seen s WHERE s.employee_id = w.employee_id AND s.work_date = w.d))
+SELECT employee_id, min(d) AS first_day, max(d) AS last_day, count(*) AS n_weekdays
+FROM missing GROUP BY employee_id, run"""
+
+HOURS_LAST_28_DAYS_SQL = DAYS_CTE + """
+, own AS (SELECT employee_id, work_date, app_hours FROM days WHERE employee_id IS NOT NULL)
+SELECT a.employee_id, a.work_date, round(sum(b.app_hours), 2) AS hours_28d,
+       count(DISTINCT b.work_date) FILTER (WHERE b.app_hours > 0) AS days_28d
+FROM (SELECT DISTINCT employee_id, work_date FROM own) a
+JOIN own b ON a.employee_id = b.employee_id AND b.work_date BETWEEN a.work_date - 27 AND a.work_date
+GROUP BY 1, 2"""
+
+# Splits are ranked by squared gap of the sums over the product of row counts, in exact whole numbers.
+ROUTINE_CHANGES_SQL = DAYS_CTE + """
+, daily AS (
+  SELECT employee_id, work_date, count(*) AS n, sum(CAST(round(app_hours * 100) AS BIGINT)) AS c
+  FROM days WHERE employee_id IS NOT NULL GROUP BY 1, 2
+), sums AS (
+  SELECT *, sum(n) OVER w - n AS n1, sum(c) OVER w - c AS c1, sum(n) OVER all_rows AS nn, sum(c) OVER all_rows AS cc
+  FROM daily WINDOW w AS (PARTITION BY employee_id ORDER BY work_date), all_rows AS (PARTITION BY employee_id)
+), splits AS (
+  SELECT employee_id, work_date, n1, nn - n1 AS n2, c1, cc - c1 AS c2,
+         CAST((nn - n1) * c1 - n1 * (cc - c1) AS HUGEINT) AS gap
+  FROM sums WHERE n1 >= 20 AND nn - n1 >= 20
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY employee_id ORDER BY gap * gap * 1000000000000 // (n1 * n2) DESC, work_date) AS place
+  FROM splits)
+SELECT employee_id, work_date AS change_date, CAST(n1 AS BIGINT) AS n_before, CAST(n2 AS BIGINT) AS n_after,
+       c1 / n1 / 100.0 AS mean_before, c2 / n2 / 100.0 AS mean_after
+FROM ranked WHERE place = 1 AND abs(gap) > 100 * n1 * n2"""
+
+RESTATED_MONTHLY_TOTALS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, row_no ORDER BY loaded_at) AS up,
+         row_number() OVER (PARTITION BY source, row_no ORDER BY loaded_at DESC) AS down
+  FROM punch_records
+), parsed AS (SELECT *, {PARSED_COLUMNS} FROM ranked WHERE up = 1 OR down = 1),
+hours AS (SELECT *, {_hours(2)} AS h, strftime(work_date, '%Y-%m') AS month_label FROM parsed WHERE work_date IS NOT NULL),
+totals AS (
+  SELECT employee_id, month_label, round(coalesce(sum(h) FILTER (WHERE up = 1), 0), 2) AS first_hours,
+         round(coalesce(sum(h) FILTER (WHERE down = 1), 0), 2) AS current_hours
+  FROM hours GROUP BY 1, 2)
+SELECT * FROM totals WHERE first_hours <> current_hours"""
+
+FORMS_SCANNED_TWICE_SQL = f"""
+WITH parsed AS (SELECT *, {PARSED_COLUMNS} FROM scanned_days),
+shown AS (
+  SELECT DISTINCT source, concat_ws('|', work_date, in_min, coalesce(break_start_min, -1), coalesce(break_end_min, -1), out_min) AS d
+  FROM parsed WHERE work_date IS NOT NULL AND in_min IS NOT NULL AND out_min IS NOT NULL
+), sizes AS (SELECT source, count(*) AS n FROM shown GROUP BY 1),
+shared AS (
+  SELECT a.source AS source_a, b.source AS source_b, count(*) AS n_shared
+  FROM shown a JOIN shown b ON a.d = b.d AND a.source < b.source GROUP BY 1, 2
+)
+SELECT source_a, source_b, n_shared, a.n + b.n - n_shared AS n_either
+FROM shared JOIN sizes a ON a.source = source_a JOIN sizes b ON b.source = source_b
+WHERE 5 * n_shared >= 4 * (a.n + b.n - n_shared)"""

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "punch_records", "ocr_replies", "form_images", "form_transcripts", "sheet_rows",
-    "file_manifest", "employees", "sites",
+    "file_manifest", "employees", "sites", "scanned_days", "typed_headers",
 )
 
 
