@@ -128,22 +128,29 @@ def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return versions.read_folders(spark, list(last["buckets"].values())) if last else None
 
 
+#: Files whose names the Spark driver holds at a time.
+FILES_AT_ONCE = 10_000
+
+
 def upsert_punch_records(spark: SparkSession, base_dir: str, target_dir: str | None = None,
                          n_buckets: int = versions.BUCKETS) -> DataFrame:
     """Merge punch records into a current-records table, a newer load replacing the older.
 
     Each run merges the files that were added or changed since the last one,
-    whenever their rows were loaded. ``n_buckets`` holds for a new target.
+    whenever their rows were loaded, ``FILES_AT_ONCE`` at a time. ``n_buckets``
+    holds for a new target.
     """
     target = target_dir or session.run_dir(spark, "upsert_punch_records")
-    files, merged = list_files(spark, tables.table_path(base_dir, "punch_records")), f"{target}/_files"
-    try:
-        files = files.join(spark.read.parquet(merged), files.columns, "left_anti")
-    except AnalysisException:  # the first run
-        pass
-    files = session.materialize(files)
-    paths = [r.path for r in files.select("path").collect()]
-    if paths:
+    found, merged = session.materialize(list_files(spark, tables.table_path(base_dir, "punch_records"))), f"{target}/_files"
+    while True:
+        try:
+            new = found.join(spark.read.parquet(merged), found.columns, "left_anti")
+        except AnalysisException:  # the first run
+            new = found
+        files = session.materialize(new.limit(FILES_AT_ONCE))
+        paths = [r.path for r in files.select("path").collect()]
+        if not paths:
+            break
         batch = tables.as_declared(spark.read.parquet(*paths), "punch_records")
         merge_batch(spark, target, batch, fingerprint(files), n_buckets)
         files.write.mode("append").parquet(merged)

@@ -67,9 +67,9 @@ def top_employees_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_employees_by_site_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct employees with rows per site and week (HyperLogLog, 1% rsd)."""
     d = _days(spark, base_dir, profile=None).filter(F.col("employee_id").isNotNull())
-    pairs = d.select("employee_id", periods.week_start("work_date").alias("week_start")).distinct()
+    weeks = d.select("employee_id", periods.week_start("work_date").alias("week_start"))
     return (
-        pairs.join(_employees(spark, base_dir), "employee_id", "left")
+        weeks.join(_employees(spark, base_dir), "employee_id", "left")
         .groupBy("site_code", "week_start")
         .agg(F.approx_count_distinct("employee_id", rsd=0.01).alias("n_employees"))
     )

@@ -83,15 +83,19 @@ def last_merge(spark: SparkSession, state_dir: str) -> dict | None:
 
 
 def merge_totals(state_dir: str, rows: DataFrame, keys: Sequence[str], seq: int | None = None,
-                 note=None, n_buckets: int = BUCKETS) -> dict:
+                 note=None, n_buckets: int = BUCKETS, stream: str | None = None) -> dict:
     """Bring totals by ``keys`` up to date with arriving versions of records.
 
     ``rows`` hold source, row_no, loaded_at, ``centihours``, ``counted`` (whether
     the version adds to the totals) and the keys. ``seq`` numbers the merge; one
-    committed before is not repeated. Returns the commit record, with ``note``.
+    committed before is not repeated. Numbers of another ``stream`` mean other
+    rows, so its merges are refused. Returns the commit record, with ``note``.
     """
     spark = rows.sparkSession
     last = last_merge(spark, state_dir) or {"seq": -1, "n_buckets": n_buckets, "records": {}, "totals": {}}
+    if last.get("stream") not in (None, stream):
+        raise ValueError(f"{state_dir} holds the totals of stream {last['stream']}; "
+                         "go on from its checkpoint, or start a new one with a new output folder")
     seq = last["seq"] + 1 if seq is None else seq
     if seq <= last["seq"]:
         return last
@@ -114,7 +118,7 @@ def merge_totals(state_dir: str, rows: DataFrame, keys: Sequence[str], seq: int
             write_buckets(_add_up(parts, keys).withColumn(
                 "_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")), f"{root}/totals")
         totals = totals | {b: f"{root}/totals/_bucket={b}" for b in changed}
-    record = {"seq": seq, "note": note, "n_buckets": n_buckets, "records": folders, "totals": totals}
+    record = {"seq": seq, "stream": stream, "note": note, "n_buckets": n_buckets, "records": folders, "totals": totals}
     commits.write_record(spark, f"{state_dir}/_commits/{seq:012d}", record)
     return record
 

@@ -118,6 +118,36 @@ def test_read_hand_written_workbook():
                     [" 16/03/2024 ", "08:15", "7.5", "True"]]
 
 
+@pytest.mark.parametrize("first_row", ["", '<row r="1"/>'])
+def test_blank_first_row_may_be_left_out(first_row):
+    with zipfile.ZipFile(io.BytesIO(hand_written_workbook())) as zf:
+        parts = {n: zf.read(n).decode() for n in zf.namelist()}
+    sheet = parts["xl/worksheets/sheet1.xml"]
+    parts["xl/worksheets/sheet1.xml"] = sheet[:sheet.index('<row r="1">')] + first_row + sheet[sheet.index('<row r="2">'):]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name, text in parts.items():
+            zf.writestr(name, text)
+    _, headers, rows = xlsx.read_first_sheet(buf.getvalue())
+    assert headers == ["Unnamed: 0", "Unnamed: 1", "Unnamed: 2", "Unnamed: 3"]
+    assert rows[0] == ["2024-03-15 00:00:00", "08:00:00", "nan", "17:00"] and len(rows) == 3
+
+
+def test_a_hot_file_without_employees_spreads_over_workbooks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(file_jobs, "PART_ROWS", 40)
+    t = dt.datetime(2025, 2, 1)
+    rows = [("terminal", i, None, f"{28 - i % 28:02d}/01/2025", "08:00", "", "", "12:00", t) for i in range(200)]
+    days = records.punch_days(spark.createDataFrame(
+        rows, "source string, row_no bigint, employee_id bigint, date_raw string, clock_in string, break_start string, "
+              "break_end string, clock_out string, loaded_at timestamp"), "app", dated_only=False)
+    written = file_jobs.write_report_workbooks_for(days, ["employee_id"], report.APP, scratch).collect()
+    assert sorted(w.n_detail_rows for w in written) == [40] * 5
+    for w in written:
+        _, _, detail = xlsx.read_first_sheet(workbooks.read_file(w.path))
+        dates = [d[0] for d in detail]
+        assert len(dates) == 40 and dates == sorted(dates)
+
+
 def test_write_then_read_round_trip():
     data = xlsx.write_workbook([("Resumo", ["Estatística", "Valor"], [["Total Geral", "7.00"], ["n", 3.5], ["x", None]]),
                                 ("Outra", ["a"], [["b"]])])

@@ -84,6 +84,16 @@ def test_incremental_runs_equal_full_recompute(spark, scratch):
     assert keyed[(None, "2025-01")] == (8.5, 1)
 
 
+def test_upsert_job_takes_files_in_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(maintenance, "FILES_AT_ONCE", 2)
+    base, target = os.path.join(scratch, "tables"), os.path.join(scratch, "target")
+    df = rows(spark)
+    df.repartition(5, "loaded_at", "row_no", "clock_out").write.parquet(os.path.join(base, "punch_records.parquet"))
+    got = maintenance.upsert_punch_records(spark, base, target, n_buckets=4)
+    assert sorted(got.collect(), key=str) == sorted(records.current_rows(df).collect(), key=str)
+    assert len(os.listdir(os.path.join(target, "snapshots"))) > 1
+
+
 def test_upsert_job_merges_files_that_came_since(spark, scratch):
     base, target = os.path.join(scratch, "tables"), os.path.join(scratch, "target")
     table = os.path.join(base, "punch_records.parquet")
