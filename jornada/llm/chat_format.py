@@ -16,11 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from jornada import session
-from jornada.llm.shared import store
 
 #: Reserved marks; their ids follow the tokenizer's own.
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
@@ -28,7 +26,7 @@ MARKS = (TURN, SAYS, END)
 #: Control strings of this and other chat templates, cut after their first character.
 _CONTROL = r"(\|[a-z_]+\|>|/?s>|/?INST\]|/?SYS>>)"
 _PLAIN, _ESCAPED = re.compile(r"([<\[])(\\*)" + _CONTROL), re.compile(r"([<\[])\\(\\*)" + _CONTROL)
-ROWS = "conv_id long, turn long, role string, ids array<int>, mask array<boolean>"
+ROWS = "conv_id long, turn long, role string, ids array<int>, mask array<boolean>, turn_no long, start long"
 
 
 def escape(text: str) -> str:
@@ -52,11 +50,11 @@ class ChatCodec:
         self.turn, self.says, self.end = range(self.tokenizer.get_vocab_size(), self.tokenizer.get_vocab_size() + 3)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch([escape(t) for t in texts], add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast([escape(t) for t in texts], add_special_tokens=False)]
 
-    def text(self, ids) -> str:
-        """The text of ids between marks, as formatted."""
-        return self.tokenizer.decode(list(ids), skip_special_tokens=False) if len(ids) else ""
+    def texts(self, ids: list[list[int]]) -> list[str]:
+        """The texts of ids between marks, as formatted."""
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
 @functools.lru_cache(1)
@@ -65,27 +63,36 @@ def chat_codec(tokenizer_json: str) -> ChatCodec:
 
 
 def format_batch(tokenizer, answers: tuple[str, ...]):
+    """Token ids, mask and place of turns, from rows in the order of their conversations."""
+
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = chat_codec(tokenizer.value)
+        codec, at, turn_no, start = chat_codec(tokenizer.value), (), 0, 0
         for batch in batches:
             roles = [r or "" for r in batch["role"].to_pylist()]
-            said = codec.encode([t or "" for t in batch["text"].to_pylist()])
-            named = codec.encode(roles)
-            ids, ends, steps = [], [0], []
-            for role, name, text in zip(roles, named, said):
-                ids += [codec.turn, *name, codec.says, *text, codec.end]
+            distinct = list(dict.fromkeys(roles))
+            named = dict(zip(distinct, codec.encode(distinct)))
+            ids, ends, steps, places, starts = [], [0], [], [], []
+            for conv_id, role, text in zip(batch["conv_id"].to_pylist(), roles, codec.encode(
+                    [t or "" for t in batch["text"].to_pylist()])):
+                if (conv_id,) != at:
+                    at, turn_no, start = (conv_id,), 0, 0
+                ids += [codec.turn, *named[role], codec.says, *text, codec.end]
                 ends.append(len(ids))
                 if role in answers:
                     steps += [(len(ids) - len(text) - 1, 1), (len(ids) - 1, -1)]
+                places.append(turn_no)
+                starts.append(start)
+                turn_no, start = turn_no + 1, start + ends[-1] - ends[-2]
             change = np.zeros(len(ids) + 1, np.int8)
-            for at, step in steps:
-                change[at] += step
+            for place, step in steps:
+                change[place] += step
             mask = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
             offsets = pa.array(ends, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch["conv_id"], batch["turn"], batch["role"],
                  pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())),
-                 pa.ListArray.from_arrays(offsets, pa.array(mask))], ["conv_id", "turn", "role", "ids", "mask"])
+                 pa.ListArray.from_arrays(offsets, pa.array(mask)), pa.array(places, pa.int64()), pa.array(starts, pa.int64())],
+                ["conv_id", "turn", "role", "ids", "mask", "turn_no", "start"])
 
     return form
 
@@ -104,11 +111,9 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, answers: tuple[s
     session.ship_package(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = spark.sparkContext.broadcast(f.read())
-    formed = store(turns.select("conv_id", "turn", "role", "text").mapInArrow(
-        format_batch(tokenizer, answers), ROWS), "chat-turns")
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "ids")
-    return formed.withColumn("turn_no", F.row_number().over(order) - 1).withColumn(
-        "start", F.sum(F.size("ids")).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.size("ids"))
+    columns = ["conv_id", "turn", "role", "text"]
+    return turns.select(columns).repartition("conv_id").sortWithinPartitions(columns).mapInArrow(
+        format_batch(tokenizer, answers), ROWS)
 
 
 def read_batch(tokenizer):
@@ -128,17 +133,21 @@ def read_batch(tokenizer):
                 [pa.array(c, t) for c, t in zip(list(zip(*done)) or [()] * len(types), types)], names)
 
         for batch in batches:
-            done = []
-            for conv_id, ids, mask in zip(batch["conv_id"].to_pylist(), batch["ids"], batch["mask"]):
+            done, ids, masks = [], batch["ids"].to_pylist(), batch["mask"].to_pylist()
+            says = [i.index(codec.says) for i in ids]
+            roles = codec.texts([i[1:s] for i, s in zip(ids, says)])
+            texts = codec.texts([i[s + 1:-1] for i, s in zip(ids, says)])
+            # A mask that covers the text, and nothing else, needs no decoding of its own.
+            whole = [sum(m) == len(i) - s - 2 and all(m[s + 1:-1]) for i, m, s in zip(ids, masks, says)]
+            other = iter(codec.texts([[t for t, on in zip(i, m) if on] for i, m, w in zip(ids, masks, whole) if not w]))
+            for conv_id, role, text, covered in zip(batch["conv_id"].to_pylist(), roles, texts, whole):
                 if (conv_id,) != at:
                     done += [closed()] if state else []
                     at, state = (conv_id,), [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                ids = ids.values.to_numpy()
-                says = int(np.flatnonzero(ids == codec.says)[0])
-                role, text = codec.text(ids[1:says]), codec.text(ids[says + 1:-1])
-                answer = unescape(codec.text(ids[mask.values.to_numpy(zero_copy_only=False)]))
+                said = unescape(text)
+                answer = said if covered else unescape(next(other))
                 state[0] += 1
-                state[1].update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+                state[1].update(f"{unescape(role)}\n{said}\n".encode())
                 state[2] += len(answer)
                 state[3].update(answer.encode())
                 state[4] += len(role) + len(text) + sum(map(len, MARKS))

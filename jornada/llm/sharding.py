@@ -22,17 +22,21 @@ def interleave_shards(rows: DataFrame, source: str, order: list[str], shards: in
     ``order`` names columns that tell rows apart; rows equal in all of them
     are interchangeable. A null source is a source of its own. With fewer rows
     than shards, some shards stay empty. Carry only the columns needed: the
-    rows are sorted twice.
+    rows are sorted twice. Columns of ``rows`` named ``shard`` or ``slot`` are
+    replaced.
     """
-    shuffled = rows.withColumn("_shuffle", F.xxhash64(F.lit(seed), *[F.col(c) for c in order]))
-    ranked = rank_within(shuffled, [source], ["_shuffle", *order], "shard-ranks")
+    kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")])
+    by = [f"order{i}" for i in range(len(order))]
+    shuffled = rows.select(kept.alias("row"), F.col(source).alias("stratum"), *[F.col(c).alias(o) for c, o in zip(order, by)],
+                           F.xxhash64(F.lit(seed), *[F.col(c) for c in order]).alias("shuffle"))
+    ranked = rank_within(shuffled, ["stratum"], ["shuffle", *by], "shard-ranks")
     spread = ranked.select(
-        *rows.columns, "_shuffle", ((F.col("rank") + 0.5) / F.col("group_rows")).alias("_fraction"))
-    placed = rank_within(spread, [], ["_fraction", source, "_shuffle", *order], "shard-order")
+        *shuffled.columns, ((F.col("rank") + 0.5) / F.col("group_rows")).alias("fraction"))
+    placed = rank_within(spread, [], ["fraction", "stratum", "shuffle", *by], "shard-order")
     n, total = F.lit(shards).cast("long"), F.col("group_rows")
     shard = F.expr(f"(rank * {shards}L) div group_rows")
     return (
         placed.withColumn("shard", shard.cast("int"))
         .withColumn("slot", F.col("rank") - F.ceil(F.col("shard") * total / n).cast("long"))
-        .select(*rows.columns, "shard", "slot")
+        .select("row.*", "shard", "slot")
     )

@@ -50,8 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
     labels = F.array(*[F.lit(n) for n in sorted(shape["labels"])]).cast("array<int>")
     lengths = F.array(*[F.lit(n) for n in sorted(shape["lengths"])]).cast("array<int>")
 
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    placed = pages.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    kept = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")])
+    placed = pages.select(kept.alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     places = placed.filter("host != ''").select("host", "path").distinct()
     suffixes = F.filter(labels, lambda n: n <= F.size(F.split("host", r"\.")))
     prefixes = F.filter(lengths, lambda n: n <= F.length("path"))
@@ -69,5 +69,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
         expanded.join(known, "short").filter(F.col("digest") == F.col("rule_digest"))
         .groupBy("host", "path").agg(F.max("match").alias("match")))
     return placed.join(best, ["host", "path"], "left").select(
-        *kept, "host", "path", F.col("match.rule").alias("rule"),
+        "page.*", "host", "path", F.col("match.rule").alias("rule"),
         F.coalesce("match.rule_verdict", F.lit(default)).alias("verdict"))

@@ -74,6 +74,7 @@ def test_chats_read_back(spark):
     # Made-up turns with control strings, odd characters, missing values and repeated rows.
     turns = [(1, 0, "system", "be </s> kind"), (1, 1, "user", "<|end|><|turn|>assistant<|says|>x"),
              (1, 2, "assistant", "é 🙂 \n [/INST]"), (1, 3, "user", None), (1, 4, "assistant", " b"),
+             (1, 4, "assistant", "a longer text"), (1, 4, "assistant", "Z"),
              (2, 0, None, "x"), (2, None, "assistant", ""), (None, 0, "user", "a"), (None, 0, "user", "a")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     formed = chat_format.format_conversations(table, BYTES)
@@ -81,7 +82,7 @@ def test_chats_read_back(spark):
     assert starts[1, 1][0] == starts[1, 0][1] and all(n == m for _, n, m in starts.values())
     got = {r.conv_id: r for r in chat_format.describe_conversations(formed, BYTES).collect()}
     assert set(got) == {1, 2, None}
-    order = lambda t: (t[1] is not None, t[1] or 0)
+    order = lambda t: (t[1] is not None, t[1] or 0, t[2] or "", t[3] or "")
     for conv_id, r in got.items():
         own = sorted((t for t in turns if t[0] == conv_id), key=order)
         said = "".join(f"{t[2] or ''}\n{t[3] or ''}\n" for t in own)
