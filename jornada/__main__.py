@@ -13,10 +13,11 @@ import sys
 
 
 def jobs() -> dict:
-    from jornada.plans import file_jobs, folder_jobs, maintenance, ocr_jobs, punch_reports, sheet_jobs, site_reports
+    from jornada.plans import (file_jobs, folder_jobs, maintenance, ocr_jobs, punch_reports, sheet_jobs, site_reports,
+                               site_summaries)
 
     found = {}
-    for module in (punch_reports, site_reports, ocr_jobs, sheet_jobs, file_jobs, folder_jobs, maintenance):
+    for module in (punch_reports, site_reports, site_summaries, ocr_jobs, sheet_jobs, file_jobs, folder_jobs, maintenance):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "base_dir"]:
