@@ -23,8 +23,10 @@ def _jobs(module):
             and list(inspect.signature(f).parameters)[:2] == ["spark", "base_dir"]]
 
 
+# Jobs that fit irregular forms and headers by search, in Arrow batches.
+SEARCHING_JOBS = {"realign_ocr_punches", "bind_misspelt_headers"}
 LAZY_JOBS = [j for m in (punch_reports, site_reports, ocr_jobs, sheet_jobs) for j in _jobs(m)
-             if j[0] not in {"quarantine_malformed_replies", "ocr_replies_to_report", "workbooks_to_report"}]
+             if j[0] not in {"quarantine_malformed_replies", "ocr_replies_to_report", "workbooks_to_report"} | SEARCHING_JOBS]
 
 
 @pytest.mark.parametrize("name,job", LAZY_JOBS, ids=[j[0] for j in LAZY_JOBS])
