@@ -10,6 +10,7 @@ Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jornada import session
 from jornada.functions import periods, punches
-from jornada.operators import records
+from jornada.operators import history, records
 from jornada.sources import commits, tables, versions
 
 DAY_TABLE_COLUMNS = (
@@ -99,11 +100,13 @@ def load_punch_records(spark: SparkSession, base_dir: str, target_dir: str | Non
 # --- upserts ----------------------------------------------------------------------------
 
 def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id: str,
-                n_buckets: int = versions.BUCKETS) -> bool:
+                n_buckets: int = versions.BUCKETS,
+                merge: Callable[[DataFrame], DataFrame] = versions.latest_versions) -> bool:
     """Merge one batch of punch records into the target keyed by (source, row_no).
 
     A batch row replaces the target row of its key when its ``loaded_at`` is
-    greater; equal ``loaded_at`` keeps the target row. Only the buckets the
+    greater; equal ``loaded_at`` keeps the target row. Another ``merge`` may
+    keep more than the latest versions. Only the buckets the
     batch touches are read and rewritten; the commit record names the folder of
     every bucket. Merging a batch again changes nothing, so the result depends
     neither on the order of batches nor on stops; one known to be applied is
@@ -114,8 +117,8 @@ def merge_batch(spark: SparkSession, target_dir: str, batch: DataFrame, batch_id
         return False
     last = commits.newest_record(spark, f"{target_dir}/_log") or {"seq": 0, "n_buckets": n_buckets, "buckets": {}}
     seq = last["seq"] + 1
-    folders, _ = versions.merge_latest(
-        last["buckets"], batch, f"{target_dir}/snapshots/{seq:06d}-{uuid.uuid4().hex}", last["n_buckets"])
+    folders, _ = versions.merge_records(
+        last["buckets"], batch, f"{target_dir}/snapshots/{seq:06d}-{uuid.uuid4().hex}", last["n_buckets"], merge)
     commits.write_record(spark, f"{target_dir}/_log/{seq:012d}",
                          {"seq": seq, "n_buckets": last["n_buckets"], "buckets": folders})
     commits.write_record(spark, applied, {"seq": seq})
@@ -132,15 +135,13 @@ def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
 FILES_AT_ONCE = 10_000
 
 
-def upsert_punch_records(spark: SparkSession, base_dir: str, target_dir: str | None = None,
-                         n_buckets: int = versions.BUCKETS) -> DataFrame:
-    """Merge punch records into a current-records table, a newer load replacing the older.
+def merge_new_files(spark: SparkSession, base_dir: str, target: str, n_buckets: int = versions.BUCKETS,
+                    merge: Callable[[DataFrame], DataFrame] = versions.latest_versions) -> DataFrame | None:
+    """Merge the files of punch records that were added or changed since the last run; the target's rows.
 
-    Each run merges the files that were added or changed since the last one,
-    whenever their rows were loaded, ``FILES_AT_ONCE`` at a time. ``n_buckets``
-    holds for a new target.
+    Rows count whenever they were loaded. ``FILES_AT_ONCE`` files make a batch.
+    ``n_buckets`` holds for a new target.
     """
-    target = target_dir or session.run_dir(spark, "upsert_punch_records")
     found, merged = session.materialize(list_files(spark, tables.table_path(base_dir, "punch_records"))), f"{target}/_files"
     while True:
         try:
@@ -150,14 +151,29 @@ def upsert_punch_records(spark: SparkSession, base_dir: str, target_dir: str | N
         files = session.materialize(new.limit(FILES_AT_ONCE))
         paths = [r.path for r in files.select("path").collect()]
         if not paths:
-            break
+            return read_target(spark, target)
         batch = tables.as_declared(spark.read.parquet(*paths), "punch_records")
-        merge_batch(spark, target, batch, fingerprint(files), n_buckets)
+        merge_batch(spark, target, batch, fingerprint(files), n_buckets, merge)
         files.write.mode("append").parquet(merged)
-    rows = read_target(spark, target)
+
+
+def upsert_punch_records(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                         n_buckets: int = versions.BUCKETS) -> DataFrame:
+    """Merge punch records into a current-records table, a newer load replacing the older."""
+    rows = merge_new_files(spark, base_dir, target_dir or session.run_dir(spark, "upsert_punch_records"), n_buckets)
     return spark.createDataFrame([], tables.PUNCH_RECORDS_SCHEMA) if rows is None else rows
 
 
+def punch_record_history(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                         n_buckets: int = versions.BUCKETS) -> DataFrame:
+    """Merge punch records into a table of all their versions, each with the time it was valid."""
+    target = target_dir or session.run_dir(spark, "punch_record_history")
+    rows = merge_new_files(spark, base_dir, target, n_buckets, history.with_validity)
+    if rows is None:
+        rows = history.with_validity(spark.createDataFrame([], tables.PUNCH_RECORDS_SCHEMA))
+    return history.changed_versions(rows)
+
+
 # --- incremental monthly totals ------------------------------------------------------------
 
 MONTHLY_KEYS = ("employee_id", "month_label")

@@ -376,6 +376,19 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY source, row_no ORDER BY loaded_at DESC) AS rn FROM punch_records)
 WHERE rn = 1"""
 
+PUNCH_RECORD_HISTORY_SQL = """
+WITH loads AS (SELECT DISTINCT * FROM punch_records),
+marked AS (
+  SELECT *, lag(loaded_at) OVER w IS NULL
+            OR employee_id IS DISTINCT FROM lag(employee_id) OVER w OR date_raw IS DISTINCT FROM lag(date_raw) OVER w
+            OR clock_in IS DISTINCT FROM lag(clock_in) OVER w OR break_start IS DISTINCT FROM lag(break_start) OVER w
+            OR break_end IS DISTINCT FROM lag(break_end) OVER w OR clock_out IS DISTINCT FROM lag(clock_out) OVER w
+            OR note IS DISTINCT FROM lag(note) OVER w AS changed
+  FROM loads WINDOW w AS (PARTITION BY source, row_no ORDER BY loaded_at))
+SELECT source, row_no, employee_id, date_raw, clock_in, break_start, break_end, clock_out, note,
+       loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY source, row_no ORDER BY loaded_at) AS valid_to
+FROM marked WHERE changed"""
+
 INCREMENTAL_MONTHLY_TOTALS_SQL = DAYS_CTE + """
 SELECT employee_id, month_label, sum(net_hours) AS total_hours, count(*) AS n_rows
 FROM days GROUP BY employee_id, month_label"""

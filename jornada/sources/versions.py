@@ -11,7 +11,7 @@ bucket; a merge stopped half-way leaves folders that no record names.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +44,18 @@ def _touched(rows: DataFrame) -> list[str]:
     return sorted(str(r[0]) for r in rows.select("_bucket").distinct().collect())
 
 
-def merge_latest(folders: dict[str, str], rows: DataFrame, root: str,
-                 n_buckets: int) -> tuple[dict[str, str], list[str]]:
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Each record's latest version; of equally late ones, the one already there."""
+    return records.current_rows(rows, version=F.struct("loaded_at", "_held")).drop("_held")
+
+
+def merge_records(folders: dict[str, str], rows: DataFrame, root: str, n_buckets: int,
+                  merge: Callable[[DataFrame], DataFrame] = latest_versions) -> tuple[dict[str, str], list[str]]:
     """Merge ``rows`` into the buckets they touch, written anew under ``root``.
 
-    Of rows with the same ``loaded_at`` the one already there stays. Returns
-    the folder of every bucket now, and the touched buckets.
+    ``merge`` makes a bucket's new rows from those held (``_held`` is 1) and
+    those that arrive (0). Returns the folder of every bucket now, and the
+    touched buckets.
     """
     arrived = rows.withColumn("_bucket", bucket_of(n_buckets)).withColumn("_held", F.lit(0))
     touched = _touched(arrived)
@@ -57,10 +63,9 @@ def merge_latest(folders: dict[str, str], rows: DataFrame, root: str,
         return folders, []
     held = read_folders(rows.sparkSession, [folders[b] for b in touched if b in folders])
     if held is not None:
-        arrived = arrived.unionByName(
-            held.withColumn("_bucket", bucket_of(n_buckets)).withColumn("_held", F.lit(1)))
-    latest = records.current_rows(arrived, version=F.struct("loaded_at", "_held"))
-    write_buckets(latest.drop("_held"), root)
+        arrived = arrived.unionByName(held.select(*rows.columns).withColumn("_held", F.lit(1)).withColumn(
+            "_bucket", bucket_of(n_buckets)))
+    write_buckets(merge(arrived).withColumn("_bucket", bucket_of(n_buckets)), root)
     return folders | {b: f"{root}/_bucket={b}" for b in touched}, touched
 
 
@@ -102,7 +107,7 @@ def merge_totals(state_dir: str, rows: DataFrame, keys: Sequence[str], seq: int
     n_buckets = last["n_buckets"]
     root = f"{state_dir}/merges/{seq:012d}-{uuid.uuid4().hex}"
     rows = rows.select("source", "row_no", "loaded_at", "centihours", "counted", *keys)
-    folders, touched = merge_latest(last["records"], rows, f"{root}/records", n_buckets)
+    folders, touched = merge_records(last["records"], rows, f"{root}/records", n_buckets)
     totals = last["totals"]
     if touched:
         now = read_folders(spark, [folders[b] for b in touched])
