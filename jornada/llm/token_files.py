@@ -37,9 +37,14 @@ MAGIC = b"DACTOKEN"
 RANK_STEP = 512
 #: A file is closed when it has this many tokens; a document is never cut.
 FILE_TOKENS = 8_000_000
-REMEMBERED_WORDS = 1_200_000
-#: Texts encoded at a time.
-CHUNK = 5000
+#: Bytes of words and ids that a Python worker remembers, with what Python needs for each.
+REMEMBERED_BYTES = 200_000_000
+BYTES_PER_WORD = 150
+#: Bytes of texts, and number of new words, encoded at a time.
+PIECE_BYTES = 8_000_000
+NEW_WORDS = 20_000
+#: Tokens that a task reads back, of one file or several.
+READ_TOKENS = 32_000_000
 MANIFEST = "part int, number int, path string, n_docs long, n_tokens long"
 
 
@@ -128,6 +133,14 @@ class WordTokens(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.bytes = 0
+
+    def remember(self, words: list[str]) -> None:
+        for at in range(0, len(words), NEW_WORDS):
+            some = words[at:at + NEW_WORDS]
+            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self[word] = ids = np.array(coded.ids, "<u4").tobytes()
+                self.bytes += BYTES_PER_WORD + len(word) + len(ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text.
@@ -138,13 +151,12 @@ class WordTokens(dict):
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self) > REMEMBERED_WORDS:
+        if self.bytes > REMEMBERED_BYTES:
             common = {w: self[w] for w in distinct if w in self}
             self.clear()
             self.update(common)
-        unknown = [w for w in distinct if w not in self]
-        for word, coded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, "<u4").tobytes()
+            self.bytes = sum(BYTES_PER_WORD + len(w) + len(ids) for w, ids in common.items())
+        self.remember([w for w in distinct if w not in self])
         coded = [self[w] for w in distinct]
         lengths = np.array([len(c) // 4 for c in coded], np.int32)
         table = pa.ListArray.from_arrays(
@@ -164,6 +176,14 @@ def word_tokens(tokenizer_json: str) -> WordTokens:
     return WordTokens(Tokenizer.from_str(tokenizer_json))
 
 
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about ``PIECE_BYTES`` together; a longer text stays whole."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(int(start), int(end - start))
+
+
 def write_files(tokenizer, end_id: int, out_dir: str, file_tokens: int):
     """Encode rows sorted by document and write them to files; a manifest row for each."""
 
@@ -183,8 +203,7 @@ def write_files(tokenizer, end_id: int, out_dir: str, file_tokens: int):
                 ["part", "number", "path", "n_docs", "n_tokens"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                piece = batch.slice(at, CHUNK)
+            for piece in pieces(batch):
                 texts = pc.fill_null(piece["text"], "")
                 for doc_id, ids in zip(piece["doc_id"].to_pylist(), words.encode(texts)):
                     coded += [ids, end]
@@ -237,8 +256,10 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     """Where each document lies and a checksum of its ids, read from the files of a manifest.
 
     ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
-    ``ids_crc32`` (of the ids as little-endian 32-bit integers).
+    ``ids_crc32`` (of the ids as little-endian 32-bit integers). A task reads
+    consecutive files of about ``READ_TOKENS``.
     """
-    manifest = store(manifest, "token-order")
-    return manifest.repartitionById(max(1, manifest.count()), F.col("file_no")).mapInArrow(
+    manifest = store(manifest, "token-order").withColumn("task", F.floor(F.col("first_token") / READ_TOKENS).cast("int"))
+    last = manifest.agg(F.max("task")).first()[0] or 0
+    return manifest.repartitionById(last + 1, F.col("task")).mapInArrow(
         describe_files, "doc_id long, start long, n_tokens long, ids_crc32 long")

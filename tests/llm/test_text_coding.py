@@ -39,6 +39,27 @@ def test_token_files_equal_the_library(spark, scratch, odd_rows):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_memory_is_bounded_by_bytes(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 5000)
+    monkeypatch.setattr(token_files, "NEW_WORDS", 7)
+    texts = [None, "", *(f"word{i} and{i % 9} more" for i in range(300)), "long" * 3000, "x " * 4000, "last"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    cut = list(token_files.pieces(batch))
+    assert [t for p in cut for t in p["text"].to_pylist()] == texts and len(cut) > 5
+    assert list(token_files.pieces(batch.slice(0, 0)))[0].num_rows == 0
+    tokenizer = Tokenizer.from_file(WORDS)
+    words = token_files.WordTokens(tokenizer)
+    for piece in cut:
+        want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in piece["text"].to_pylist()]
+        assert [ids.tolist() for ids in words.encode(piece["text"].fill_null(""))] == want
+    assert words.bytes == sum(token_files.BYTES_PER_WORD + len(w) + len(ids) for w, ids in words.items())
+    assert len(words) < 100
+
+
 def test_any_token_is_found_alone():
     ids = np.random.default_rng(1).choice([3, 255, 256, 49_407, 70_000, 2**31], 5000).astype("<u4")
     file = token_files.TokenFile(token_files.pack([7, None, 9], [0, 10, 10, 5000], ids))
