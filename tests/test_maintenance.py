@@ -138,3 +138,15 @@ def test_files_follow_the_data_not_the_tasks(spark, scratch):
     path = sinks.write_datasets({"d": df}, scratch, ["employee_id"])["d"]
     assert sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names) == 6
     assert spark.read.parquet(path).count() == 40_000
+
+
+def test_folders_do_not_grow_with_the_keys(spark, scratch):
+    from jornada.sources import sinks
+
+    df = spark.range(3000).select(F.when(F.col("id") % 1000 > 0, F.col("id") % 1000).alias("employee_id"), "id")
+    path = sinks.write_datasets({"d": df}, scratch, ["employee_id"])["d"]
+    assert sum(name.startswith(sinks.PARTITION) for name in os.listdir(path)) <= sinks.PARTITIONS
+    for employee in (7, None):
+        one = sinks.read_dataset(spark, path, df.schema, only={"employee_id": employee})
+        assert sorted(r.id % 1000 for r in one.collect()) == [employee or 0] * 3
+        assert len({r[0] for r in one.select(F.input_file_name()).collect()}) == 1
