@@ -62,11 +62,11 @@ def source_quality_profile(days: DataFrame) -> DataFrame:
 
 def punch_order_anomalies(days: DataFrame) -> DataFrame:
     """Rows with an overnight shift, a reversed break or a break outside the shift."""
-    flagged = days.select(
-        "source", "row_no", "employee_id", "work_date",
-        overnight().alias("overnight"), reversed_break().alias("reversed_break"),
-        break_outside().alias("break_outside"),
-    )
+    # A filter on plain columns would repeat the parsing of punches in each of its terms;
+    # on generated ones it reads what was parsed once.
+    flags = F.struct(overnight().alias("overnight"), reversed_break().alias("reversed_break"),
+                     break_outside().alias("break_outside"))
+    flagged = days.select("source", "row_no", "employee_id", "work_date", F.inline(F.array(flags)))
     return flagged.filter(F.col("overnight") | F.col("reversed_break") | F.col("break_outside"))
 
 

@@ -92,3 +92,17 @@ def test_hot_groups_give_whole_results(spark):
     got = {r.employee_id: (r.mean_hours, r.n_rows) for r in stats.daily_mean(days, ["employee_id"]).collect()}
     assert got[None] == (pytest.approx((4.0 + 3000 * 8.0) / 3001), 3001)
     assert sum(n for _, n in got.values()) == 6001
+
+
+def test_anomalies_parse_each_punch_once(spark):
+    from jornada.operators import audit, records
+
+    cols = "source string, row_no long, employee_id long, date_raw string, " + ", ".join(
+        f"{c} string" for c in records.PUNCH_TEXTS)
+    rows = [("f", 1, 1, "06/01/2025", "22:00", "12:00", "11:00", "06:00"),
+            ("f", 2, 1, "07/01/2025", "08:00", "12:00", "13:00", "17:00")]
+    days = records.with_minutes(records.with_work_date(spark.createDataFrame(rows, cols)))
+    found = audit.punch_order_anomalies(days)
+    assert [(r.row_no, r.overnight, r.reversed_break, r.break_outside) for r in found.collect()] == [(1, True, True, True)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "substring_index" in line]
