@@ -106,3 +106,22 @@ def test_anomalies_parse_each_punch_once(spark):
     assert [(r.row_no, r.overnight, r.reversed_break, r.break_outside) for r in found.collect()] == [(1, True, True, True)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "substring_index" in line]
+
+
+def test_report_workbooks_read_stored_days(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from jornada.plans import file_jobs
+    from jornada.sources import tables
+
+    row = ("f", 1, 1, "06/01/2025", "08:00", "12:00", "13:00", "17:00", None, dt.datetime(2025, 2, 1))
+    spark.createDataFrame([row], tables.PUNCH_RECORDS_SCHEMA).write.parquet(str(tmp_path / "punch_records.parquet"))
+    write, plans = file_jobs.write_report_workbooks_for, []
+
+    def noting(days, *more):
+        plans.append(days._jdf.queryExecution().optimizedPlan().toString())
+        return write(days, *more)
+
+    monkeypatch.setattr(file_jobs, "write_report_workbooks_for", noting)
+    assert [(r.part, r.n_detail_rows) for r in file_jobs.write_report_workbooks(spark, str(tmp_path)).collect()] == [("2025", 1)]
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
