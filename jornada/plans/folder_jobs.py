@@ -61,7 +61,7 @@ def image_folder_to_report(spark: SparkSession, base_dir: str,
     texts = session.materialize(images.recognize_forms(images.select_form_images(files), make_recognizer))
     out = session.run_dir(spark, "image_folder_to_report")
     paths = file_jobs.texts_to_report(texts, out)
-    write_file_reports(file_jobs.text_days(texts, ["source"]), out, report.APP)
+    write_file_reports(session.materialize(file_jobs.text_days(texts, ["source"])), out, report.APP)
     return _detail(spark, paths, "week_label")
 
 
