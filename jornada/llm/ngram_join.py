@@ -1,6 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join on word n-grams.
 
-Candidates come from PartEnum signatures. Sets are banded by size; within a
+Most documents resemble no other. A set that links to another one shares
+nearly all its elements with it, so a set goes early when too many of its
+elements stand in no other set: a part of all elements, chosen by hash, is
+counted for that.
+
+Candidates among the sets left come from PartEnum signatures. Sets are banded by size; within a
 band two sets that link differ in at most ``k`` elements. The domain of
 elements is cut into partitions, so many that one of them holds at most one
 difference, and each partition into three parts, of which then two agree in
@@ -12,7 +17,7 @@ not with each other. What remains are links between sets that share a pivot and
 are not connected yet. Most sets of a common pivot share one passage and no more,
 so short sketches go first: a bit tells whether a cell holds an odd number of a
 set's elements. Two sets differ in at least as many elements as their sketches in
-bits, which rules out nearly all pairs that don't link; texts are compared for the others only.
+bits, which rules out nearly all pairs that don't link; whole sets are compared for the others only.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +36,10 @@ from jornada import session
 from jornada.llm.components import connected_components
 from jornada.llm.shared import keep_rows, row_hash, store
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_SETS = 200_000
+#: Sets whose elements travel together to be counted.
+PIECE = 2000
 #: Sets of one pivot that a task takes at once.
 BLOCK = 1000
 #: Parts in which signatures are grouped one after the other, so that disks hold one part at a time.
@@ -73,7 +81,8 @@ def shingles(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
     grams = h[: len(h) - n + 1].copy()
     for i in range(1, n):
         grams = grams * _ODD + h[i: len(h) - n + 1 + i]
-    return np.unique(mix(grams))
+    grams = np.sort(mix(grams))
+    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
 
 
 class Signatures:
@@ -147,38 +156,117 @@ def name_leaders(doc_ids: list, signed: list[np.ndarray]) -> pa.ListArray:
             [pa.array(flat.view(np.int64)), pa.array(leader), pa.array(followed)], ["signature", "leader", "followed"]))
 
 
-def sign_texts(n: int, percent: int):
-    """Each document's set size, set key, sketch and signatures.
+def read_sets(n: int):
+    """Each document's set size, set key, sketch and elements.
 
-    Copies of a set that the task remembers get no signatures: the set key
+    Copies of a set that the task remembers get no elements: the set key
     ties them to the first.
     """
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, signatures, seen = WordHashes(), Signatures(percent), set()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, seen = WordHashes(), set()
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
                 piece = batch.slice(part, 1000)
-                sizes, keys, sketches, signed = [], [], [], []
-                doc_ids = piece["doc_id"].to_pylist()
-                for doc_id, text in zip(doc_ids, piece["text"]):
+                sizes, keys, sketches, sets = [], [], [], []
+                for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"]):
                     elements = shingles(text.as_py(), n, hashes)
-                    key = xxhash.xxh3_128_digest(elements.tobytes())
+                    data = elements.tobytes()
+                    key = xxhash.xxh3_128_digest(data) if data else None
                     sizes.append(len(elements))
-                    keys.append(key if len(elements) else None)
-                    if doc_id is None or key in seen:
-                        signed.append(elements[:0])
-                        sketches.append(None)
-                        continue
-                    signed.append(signatures.of(elements))
-                    sketches.append(sketch(elements))
-                    if len(seen) >= REMEMBERED_SETS:
-                        seen.clear()
-                    seen.add(key)
+                    keys.append(key)
+                    known = doc_id is None or key is None or key in seen
+                    sets.append(None if known else data)
+                    sketches.append(None if known else sketch(elements))
+                    if not known:
+                        if len(seen) >= REMEMBERED_SETS:
+                            seen.clear()
+                        seen.add(key)
                 yield pa.RecordBatch.from_arrays(
                     [piece["doc_id"], piece["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(sketches, pa.binary()), name_leaders(doc_ids, signed)],
-                    ["doc_id", "row_key", "n_shingles", "set_key", "sketch", "signatures"])
+                     pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
+                    ["doc_id", "row_key", "n_shingles", "set_key", "sketch", "elements"])
+
+    return read
+
+
+def deal_elements(percent: int, ranges: int):
+    """Part of the elements of each piece of sets, dealt by hash to ``ranges``.
+
+    A set may have (100 - ``percent``) percent of its elements alone and still
+    link. Of 2.5 times as many, a set unlike all others has too many alone. The first
+    range also takes the documents' ids and how many elements each may have alone.
+    """
+    last = np.uint64(min(2**64 - 1, 2**64 * 25 * (100 - percent) // 1000))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start in range(0, batch.num_rows, PIECE):
+                piece = batch.slice(start, PIECE)
+                sets = [np.frombuffer(e, np.uint64) for e in piece["elements"].to_pylist()]
+                chosen = [s[:np.searchsorted(s, last, "right")] for s in sets]
+                flat = np.concatenate(chosen)
+                places = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(c) for c in chosen])
+                to = (flat & np.uint64(0xFFFFFFFF)) % np.uint64(ranges)
+                order = np.argsort(to, kind="stable")
+                ends = np.cumsum(np.bincount(to.astype(np.int64), minlength=ranges))[:-1]
+                cells = np.split((flat >> np.uint64(32)).astype(np.uint32)[order], ends)
+                docs = np.stack([piece["doc_id"].to_numpy(), [len(s) * (100 - percent) // 100 for s in sets]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number] * ranges, pa.int64()), pa.array(range(ranges), pa.int32()),
+                     pa.array([c.tobytes() for c in cells], pa.binary()),
+                     pa.array([p.tobytes() for p in np.split(places[order], ends)], pa.binary()),
+                     pa.array([docs.astype(np.int64).tobytes()] + [None] * (ranges - 1), pa.binary())],
+                    ["piece", "range", "cells", "places", "docs"])
+                number += 1
+
+    return deal
+
+
+def keep_alone(group: pa.Table) -> pa.Table:
+    """Of one range, the places of elements that stand in one set only."""
+    parts = [np.frombuffer(c, np.uint32) for c in group["cells"].to_pylist()]
+    cells = np.concatenate(parts)
+    order = np.argsort(cells)
+    same = cells[order[1:]] == cells[order[:-1]]
+    alone = np.ones(len(cells), bool)
+    alone[order[1:][same]] = alone[order[:-1][same]] = False
+    ends = np.cumsum([len(p) for p in parts])[:-1]
+    places = [np.frombuffer(p, np.uint16)[a].tobytes()
+              for p, a in zip(group["places"].to_pylist(), np.split(alone, ends))]
+    return pa.table([group["piece"], pa.array(places, pa.binary()), group["docs"]], names=["piece", "places", "docs"])
+
+
+def not_too_many_alone(group: pa.Table) -> pa.Table:
+    """The documents of one piece that may link."""
+    ids, most = np.frombuffer(next(d for d in group["docs"].to_pylist() if d), np.int64).reshape(2, -1)
+    alone = np.bincount(np.frombuffer(b"".join(group["places"].to_pylist()), np.uint16), minlength=len(ids))
+    return pa.table([pa.array(ids[alone <= most])], names=["doc_id"])
+
+
+def may_link(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` of the sets (``doc_id``, ``elements``) that share enough elements with others to link to one."""
+    # As many ranges as partitions: a range has about as many elements, however many sets there are.
+    dealt = sets.mapInArrow(deal_elements(percent, max(8, sets.rdd.getNumPartitions())),
+                            "piece long, range int, cells binary, places binary, docs binary")
+    alone = dealt.groupBy("range").applyInArrow(keep_alone, "piece long, places binary, docs binary")
+    return store(alone.groupBy("piece").applyInArrow(not_too_many_alone, "doc_id long").distinct(),
+                 "join-may-link", free=True)
+
+
+def sign_sets(percent: int):
+    """Add each set's signatures."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signatures = Signatures(percent)
+        for batch in batches:
+            for part in range(0, batch.num_rows, 1000):
+                piece = batch.slice(part, 1000)
+                signed = [signatures.of(np.frombuffer(e, np.uint64)) for e in piece["elements"].to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*piece.columns, name_leaders(piece["doc_id"].to_pylist(), signed)],
+                    [*piece.schema.names, "signatures"])
 
     return sign
 
@@ -255,7 +343,7 @@ def near_in_group(percent: int, most: int):
     return near
 
 
-def compare_texts(n: int, percent: int):
+def compare_sets(percent: int):
     """Links between documents and their pivot.
 
     Rows come sorted by (pivot, block, doc_id), so the pivot, the smallest id of
@@ -263,11 +351,11 @@ def compare_texts(n: int, percent: int):
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, pivot, pivot_sets, leading = WordHashes(), None, [], False
+        pivot, pivot_sets, leading = None, [], False
         for batch in batches:
             found = []
-            for at, doc_id, text in zip(batch["pivot"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
-                elements = shingles(text.as_py(), n, hashes)
+            for at, doc_id, data in zip(*(batch[c].to_pylist() for c in ("pivot", "doc_id", "elements"))):
+                elements = np.frombuffer(data, np.uint64)
                 if doc_id == at:
                     if at != pivot or not leading:
                         pivot, pivot_sets, leading = at, [], True
@@ -282,18 +370,18 @@ def compare_texts(n: int, percent: int):
     return compare
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (``doc_id``, and ``pivot``, the smaller id) whose texts link, as edges (``u``, ``v``)."""
-    # The pivot's text goes to every block of its documents, theirs to one.
+def linked_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``doc_id``, and ``pivot``, the smaller id) whose sets link, as edges (``u``, ``v``)."""
+    # The pivot's set goes to every block of its documents, theirs to one.
     blocks = pairs.groupBy("pivot").agg(F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
     members = pairs.join(blocks, "pivot").select(
         "doc_id", "pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")).union(blocks.select(
             F.col("pivot").alias("doc_id"), "pivot", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")))
     # Members grow with the documents: they are never broadcast, so the plan is the same at every size.
     return store(
-        members.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
-        .repartition("pivot", "block").sortWithinPartitions("pivot", "block", "doc_id").select("pivot", "doc_id", "text")
-        .mapInArrow(compare_texts(n, percent), "u long, v long"), "join-links", free=True)
+        members.hint("merge").join(sets.select("doc_id", "elements"), "doc_id")
+        .repartition("pivot", "block").sortWithinPartitions("pivot", "block", "doc_id").select("pivot", "doc_id", "elements")
+        .mapInArrow(compare_sets(percent), "u long, v long"), "join-links", free=True)
 
 
 def pairs_by_signature(signed: DataFrame) -> DataFrame:
@@ -314,7 +402,7 @@ def pairs_by_signature(signed: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.union, parts).distinct()
 
 
-def links_within_groups(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, edges: DataFrame, n: int,
+def links_within_groups(sets: DataFrame, pairs: DataFrame, sketches: DataFrame, edges: DataFrame,
                         percent: int) -> DataFrame:
     """Add to ``edges`` the links that connect sets of one pivot which are not connected yet.
 
@@ -339,7 +427,7 @@ def links_within_groups(docs: DataFrame, pairs: DataFrame, sketches: DataFrame,
             .groupBy("pivot", "first", "second").applyInArrow(
                 near_in_group(percent, most), "doc_id long, pivot long, cut boolean")
             .groupBy("doc_id", "pivot").agg(F.max("cut").alias("cut")), "join-near", free=True)
-        edges = edges.union(linked_pairs(docs, near.drop("cut"), n, percent))
+        edges = edges.union(linked_pairs(sets, near.drop("cut"), percent))
         if not near.filter("cut").limit(1).count():
             return edges
         most *= 8
@@ -356,24 +444,28 @@ def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     """
     session.ship_package(docs.sparkSession)
     texts = docs.select("doc_id", row_hash("doc_id", "text").alias("row_key"), "text")
-    signed = store(texts.mapInArrow(
-        sign_texts(n, percent),
-        "doc_id long, row_key long, n_shingles long, set_key binary, sketch binary, "
-        f"signatures {SIGNATURES}"), "join-signatures")
+    sets = store(texts.mapInArrow(
+        read_sets(n), "doc_id long, row_key long, n_shingles long, set_key binary, sketch binary, elements binary"),
+        "join-sets")
+    owned = sets.filter("elements is not null")
+    signed = store(
+        owned.select("doc_id", F.col("n_shingles").alias("size"), "sketch", "elements")
+        .join(may_link(owned.select("doc_id", "elements"), percent), "doc_id", "left_semi").mapInArrow(
+            sign_sets(percent), f"doc_id long, size long, sketch binary, elements binary, signatures {SIGNATURES}"),
+        "join-signatures", free=True)
     pairs = store(pairs_by_signature(signed), "join-pairs", free=True)
 
-    signers = signed.filter("size(signatures) > 0")
-    sketches = signers.select("doc_id", F.col("n_shingles").alias("size"), "sketch")
+    sketches = signed.select("doc_id", "size", "sketch")
     pivots = sketches.toDF("pivot", "pivot_size", "pivot_sketch")
     alike = pairs.join(sketches, "doc_id").join(pivots, "pivot").filter(
         f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)").mapInArrow(
         near_pivot(percent), "doc_id long, pivot long").distinct()
-    classes = signed.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    equal = signers.join(classes, "set_key").select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))
-    edges = linked_pairs(docs, store(alike, "join-near", free=True), n, percent).union(equal)
-    found = connected_components(links_within_groups(docs, pairs, sketches, edges, n, percent))
+    classes = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    equal = owned.join(classes, "set_key").select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))
+    edges = linked_pairs(signed, store(alike, "join-near", free=True), percent).union(equal)
+    found = connected_components(links_within_groups(signed, pairs, sketches, edges, percent))
     return (
-        signed.select("doc_id", "row_key", "n_shingles", "set_key").join(classes, "set_key", "left")
+        sets.select("doc_id", "row_key", "n_shingles", "set_key").join(classes, "set_key", "left")
         .join(found, F.col("first_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"), "row_key")
     )

@@ -104,6 +104,19 @@ def test_linked_sets_share_a_signature():
             assert np.intersect1d(signatures.of(a), signatures.of(b)).size
 
 
+def test_only_sets_that_may_link_are_signed(spark):
+    # Made-up words: 300 texts share a tenth of their words, and each tenth text has a near copy.
+    shared, texts = [f"s{i}" for i in range(15)], []
+    for i in range(300):
+        words = shared + [f"d{i}w{k}" for k in range(135)]
+        texts += [words, [*words[:-3], "x", "y", "z"]] if i % 10 == 0 else [words]
+    sets = [ngram_join.shingles(" ".join(t), 5, ngram_join.WordHashes()).tobytes() for t in texts]
+    rows = spark.createDataFrame(list(enumerate(sets)), "doc_id long, elements binary").repartition(3)
+    found = {r.doc_id for r in ngram_join.may_link(rows, 80).collect()}
+    near = {i for i, t in enumerate(texts) for j in (i - 1, i + 1) if 0 <= j < len(texts) and texts[j][20] == t[20]}
+    assert len(near) == 60 and found == near
+
+
 def test_one_of_each_near_group_stays(odd_docs, odd_rows):
     left = ngram_join.drop_near_copies(odd_docs).collect()
     assert left[0].asDict().keys() == dict.fromkeys(odd_docs.columns).keys()
