@@ -71,3 +71,14 @@ def test_latest_text_reply_wins(spark):
     ], "request_id bigint, source string, requested_at timestamp, text string")
     r = ocr.latest_text_reply(df).first()
     assert (r.request_id, r.text) == (2, "new")
+
+
+def test_times_are_not_searched_for_again_for_each_date(spark):
+    text = "01/02/2024 02/02/2024 03/02/2024 08:00 12:00 13:00 17:00 08:01 12:01 13:01 17:01 08:02"
+    texts = spark.createDataFrame([(1, text), (2, "01/02/2024"), (3, "")], "request_id long, text string")
+    found = ocr.pair_punches(ocr.with_tokens(texts), ["request_id"])
+    assert [tuple(r) for r in found.orderBy("row_no").collect()] == [
+        (1, 1, "01/02/2024", "08:00", "12:00", "13:00", "17:00", False),
+        (1, 2, "02/02/2024", "08:01", "12:01", "13:01", "17:01", False)]
+    after_rows_multiply = found._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "times" not in after_rows_multiply
