@@ -12,12 +12,15 @@ difference, and each partition into three parts, of which then two agree in
 full. A set's signatures are hashes of its elements in each two parts of each
 partition: sets that link share one.
 
-The sets that share a signature are compared with one of them, their pivot,
-not with each other. What remains are links between sets that share a pivot and
-are not connected yet. Most sets of a common pivot share one passage and no more,
-so short sketches go first: a bit tells whether a cell holds an odd number of a
-set's elements. Two sets differ in at least as many elements as their sketches in
-bits, which rules out nearly all pairs that don't link; whole sets are compared for the others only.
+The sets that share a signature form a group, known by its smallest set, the pivot.
+Each set is compared with one pivot that it may link to. What remains are links
+between sets of a group that are not connected yet. Most sets of a group share one
+passage and no more, so short sketches go first: a bit tells whether a cell holds an
+odd number of a set's elements. Two sets differ in at least as many elements as their
+sketches in bits, which rules out nearly all pairs that don't link. Whole sets are
+compared for the others only, and only until they are connected.
+
+Whole sets take more room than their texts, so they are made again from the text where a step needs them.
 """
 
 from __future__ import annotations
@@ -40,8 +43,9 @@ REMEMBERED_WORDS = 200_000
 REMEMBERED_SETS = 200_000
 #: Sets whose elements travel together to be counted.
 PIECE = 2000
-#: Sets of one pivot that a task takes at once.
+#: Sets of one group that a task takes at once, and elements in them.
 BLOCK = 1000
+BLOCK_ELEMENTS = 1_000_000
 #: Parts in which signatures are grouped one after the other, so that disks hold one part at a time.
 ROUNDS = 4
 SIGNATURES = "array<struct<signature long, leader long, followed boolean>>"
@@ -156,41 +160,50 @@ def name_leaders(doc_ids: list, signed: list[np.ndarray]) -> pa.ListArray:
             [pa.array(flat.view(np.int64)), pa.array(leader), pa.array(followed)], ["signature", "leader", "followed"]))
 
 
-def read_sets(n: int):
-    """Each document's set size, set key, sketch and elements.
+def name_sets(n: int):
+    """Each document's set size and set key, the same for equal sets."""
 
-    Copies of a set that the task remembers get no elements: the set key
-    ties them to the first.
-    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sizes, keys = [], []
+            for text in batch["text"]:
+                elements = shingles(text.as_py(), n, hashes)
+                sizes.append(len(elements))
+                keys.append(xxhash.xxh3_128_digest(elements.tobytes()) if len(elements) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary())],
+                ["doc_id", "row_key", "n_shingles", "set_key"])
+
+    return name
+
+
+def read_sets(n: int):
+    """``doc_id`` and elements of each set, without copies of sets that the task remembers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
                 piece = batch.slice(part, 1000)
-                sizes, keys, sketches, sets = [], [], [], []
+                ids, sets = [], []
                 for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"]):
-                    elements = shingles(text.as_py(), n, hashes)
-                    data = elements.tobytes()
-                    key = xxhash.xxh3_128_digest(data) if data else None
-                    sizes.append(len(elements))
-                    keys.append(key)
-                    known = doc_id is None or key is None or key in seen
-                    sets.append(None if known else data)
-                    sketches.append(None if known else sketch(elements))
-                    if not known:
-                        if len(seen) >= REMEMBERED_SETS:
-                            seen.clear()
-                        seen.add(key)
-                yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], piece["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
-                    ["doc_id", "row_key", "n_shingles", "set_key", "sketch", "elements"])
+                    data = shingles(text.as_py(), n, hashes).tobytes()
+                    key = xxhash.xxh3_128_digest(data)
+                    if doc_id is None or not data or key in seen:
+                        continue
+                    if len(seen) >= REMEMBERED_SETS:
+                        seen.clear()
+                    seen.add(key)
+                    ids.append(doc_id)
+                    sets.append(data)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())],
+                                                 ["doc_id", "elements"])
 
     return read
 
 
-def deal_elements(percent: int, ranges: int):
+def deal_elements(percent: int, ranges: int, read=iter):
     """Part of the elements of each piece of sets, dealt by hash to ``ranges``.
 
     A set may have (100 - ``percent``) percent of its elements alone and still
@@ -201,7 +214,7 @@ def deal_elements(percent: int, ranges: int):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in read(batches):
             for start in range(0, batch.num_rows, PIECE):
                 piece = batch.slice(start, PIECE)
                 sets = [np.frombuffer(e, np.uint64) for e in piece["elements"].to_pylist()]
@@ -245,28 +258,32 @@ def not_too_many_alone(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(ids[alone <= most])], names=["doc_id"])
 
 
-def may_link(sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` of the sets (``doc_id``, ``elements``) that share enough elements with others to link to one."""
+def may_link(sets: DataFrame, percent: int, read=iter) -> DataFrame:
+    """``doc_id`` of the sets (``doc_id``, ``elements``) that share enough elements with others to link to one.
+
+    ``read`` makes the sets from batches of other rows.
+    """
     # As many ranges as partitions: a range has about as many elements, however many sets there are.
-    dealt = sets.mapInArrow(deal_elements(percent, max(8, sets.rdd.getNumPartitions())),
+    dealt = sets.mapInArrow(deal_elements(percent, max(8, sets.rdd.getNumPartitions()), read),
                             "piece long, range int, cells binary, places binary, docs binary")
     alone = dealt.groupBy("range").applyInArrow(keep_alone, "piece long, places binary, docs binary")
     return store(alone.groupBy("piece").applyInArrow(not_too_many_alone, "doc_id long").distinct(),
                  "join-may-link", free=True)
 
 
-def sign_sets(percent: int):
-    """Add each set's signatures."""
+def sign_sets(n: int, percent: int):
+    """Each set with its size, sketch and signatures."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
-        for batch in batches:
-            for part in range(0, batch.num_rows, 1000):
-                piece = batch.slice(part, 1000)
-                signed = [signatures.of(np.frombuffer(e, np.uint64)) for e in piece["elements"].to_pylist()]
+        for piece in read_sets(n)(batches):
+            sets = [np.frombuffer(e, np.uint64) for e in piece["elements"].to_pylist()]
+            if sets:
                 yield pa.RecordBatch.from_arrays(
-                    [*piece.columns, name_leaders(piece["doc_id"].to_pylist(), signed)],
-                    [*piece.schema.names, "signatures"])
+                    [piece["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([sketch(s) for s in sets], pa.binary()), piece["elements"],
+                     name_leaders(piece["doc_id"].to_pylist(), [signatures.of(s) for s in sets])],
+                    ["doc_id", "size", "sketch", "elements", "signatures"])
 
     return sign
 
@@ -321,28 +338,52 @@ def near_pivot(percent: int):
     return near
 
 
-def near_in_group(percent: int, most: int):
-    """Possible links between unconnected sets of one pivot, from one or two of its blocks.
-
-    For a set and a component, no more than ``most`` links; ``cut`` tells that there are others.
-    """
+def near_in_group(percent: int):
+    """The sets of a group, from one or two of its blocks, that may link to a set of another component."""
 
     def near(group: pa.Table) -> pa.Table:
-        ids, blocks, component = (group[c].to_numpy() for c in ("doc_id", "block", "component"))
-        two = group["first"][0] != group["second"][0]
-        edges = []
+        blocks, component = group["block"].to_numpy(), group["component"].to_numpy()
+        two, found = group["first"][0] != group["second"][0], np.zeros(len(blocks), bool)
         for i, others in possible_links(group["size"].to_numpy(), group["sketch"].to_pylist(), percent):
             others = others[component[others] != component[i]]
             others = others[blocks[others] != blocks[i]] if two else others
-            by = others[np.argsort(component[others], kind="stable")]
-            nth = np.arange(len(by)) - np.searchsorted(component[by], component[by])
-            edges += [(max(ids[i], ids[j]), min(ids[i], ids[j]), len(by) > (nth < most).sum()) for j in by[nth < most]]
-        return pa.table([pa.array([e[k] for e in edges], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.bool_()))],
-                        names=["doc_id", "pivot", "cut"])
+            found[others] = True
+            found[i] |= len(others) > 0
+        return group.select(["doc_id", "component", "pivot", "first", "second"]).filter(pa.array(found))
 
     return near
 
 
+def connect_components(percent: int):
+    """Each component that links between these sets connect to others, with the smallest of those."""
+
+    def connect(group: pa.Table) -> pa.Table:
+        sets = sorted(zip(map(len, group["elements"].to_pylist()), group["component"].to_pylist(),
+                          group["elements"].to_pylist()), key=lambda s: s[0])
+        own = np.array([c for _, c, _ in sets])
+        component = own.copy()
+        sizes = np.array([length // 8 for length, _, _ in sets])
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        cells = np.unique(np.frombuffer(b"".join(e for _, _, e in sets), np.uint64), return_inverse=True)[1]
+        held = np.zeros(cells.max() + 1, bool)
+        # Only larger sets follow, up to the largest that may link.
+        for i, last in enumerate(np.searchsorted(sizes, sizes * 100 // percent, "right")):
+            if (component[i + 1:last] == component[i]).all():
+                continue
+            held[cells[starts[i]:ends[i]]] = True
+            shared = np.add.reduceat(held[cells[ends[i]:ends[last - 1]]], starts[i + 1:last] - ends[i], dtype=np.int64)
+            held[cells[starts[i]:ends[i]]] = False
+            linked = component[i + 1:last][links(shared, sizes[i], sizes[i + 1:last], percent)]
+            component[np.isin(component, linked)] = component[i]
+        _, first, joined = np.unique(component[np.argsort(own)], return_index=True, return_inverse=True)
+        own = np.sort(own)
+        lowest = own[first][joined]
+        return pa.table([own[own > lowest], lowest[own > lowest]], names=["u", "v"])
+
+    return connect
+
+
 def compare_sets(percent: int):
     """Links between documents and their pivot.
 
@@ -402,35 +443,27 @@ def pairs_by_signature(signed: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.union, parts).distinct()
 
 
-def links_within_groups(sets: DataFrame, pairs: DataFrame, sketches: DataFrame, edges: DataFrame,
-                        percent: int) -> DataFrame:
-    """Add to ``edges`` the links that connect sets of one pivot which are not connected yet.
-
-    A set is held against few members of another component at first. Most of them
-    link, which joins the components; for the others more members follow, until none is left.
-    """
-    members = store(pairs.union(pairs.select(F.col("pivot").alias("doc_id"), "pivot").distinct()).join(
-        sketches, "doc_id"), "join-members", free=True)
-    most = 8
-    while True:
-        found = connected_components(edges)
-        placed = members.join(found, F.col("doc_id") == F.col("node"), "left").withColumn(
-            "component", F.coalesce("component", "doc_id")).drop("node")
-        open_ = placed.groupBy("pivot").agg(
-            F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"),
-            (F.min("component") < F.max("component")).alias("apart")).filter("apart").drop("apart")
-        block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-        dealt = placed.join(open_, "pivot").withColumn("block", block).withColumn(
-            "other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        near = store(
-            dealt.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-            .groupBy("pivot", "first", "second").applyInArrow(
-                near_in_group(percent, most), "doc_id long, pivot long, cut boolean")
-            .groupBy("doc_id", "pivot").agg(F.max("cut").alias("cut")), "join-near", free=True)
-        edges = edges.union(linked_pairs(sets, near.drop("cut"), percent))
-        if not near.filter("cut").limit(1).count():
-            return edges
-        most *= 8
+def links_within_groups(signed: DataFrame, pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Edges (``u``, ``v``) between components in ``found`` that links between sets of one group connect."""
+    placed = store(
+        pairs.union(pairs.select(F.col("pivot").alias("doc_id"), "pivot").distinct())
+        .join(found, F.col("doc_id") == F.col("node"), "left")
+        .select("doc_id", "pivot", F.coalesce("component", "doc_id").alias("component"))
+        .join(signed.select("doc_id", "size", "sketch"), "doc_id"), "join-members", free=True)
+    open_ = placed.groupBy("pivot").agg(
+        F.expr(f"bigint(ceil(greatest(count(1) / {BLOCK}, sum(size) / {BLOCK_ELEMENTS})))").alias("blocks"),
+        (F.min("component") < F.max("component")).alias("apart")).filter("apart").drop("apart")
+    dealt = placed.join(open_, "pivot").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).withColumn(
+        "other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    near = store(
+        dealt.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+        .groupBy("pivot", "first", "second").applyInArrow(
+            near_in_group(percent), "doc_id long, component long, pivot long, first long, second long")
+        .distinct(), "join-near", free=True)
+    return store(
+        near.hint("merge").join(signed.select("doc_id", "elements"), "doc_id")
+        .groupBy("pivot", "first", "second").applyInArrow(connect_components(percent), "u long, v long")
+        .distinct(), "join-links", free=True)
 
 
 def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
@@ -443,15 +476,16 @@ def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     for links; a null ``doc_id`` joins the component of an equal set, or none.
     """
     session.ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", row_hash("doc_id", "text").alias("row_key"), "text")
-    sets = store(texts.mapInArrow(
-        read_sets(n), "doc_id long, row_key long, n_shingles long, set_key binary, sketch binary, elements binary"),
-        "join-sets")
-    owned = sets.filter("elements is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash("doc_id", "text").alias("row_key"), "text")
+    sets = store(texts.mapInArrow(name_sets(n), "doc_id long, row_key long, n_shingles long, set_key binary"), "join-sets")
+    # Equal sets are one, under the smallest id among their documents.
+    classes = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    named = store(sets.join(classes, "set_key", "left").drop("set_key"), "join-classes", free=True)
+    may = may_link(texts.select("doc_id", "text"), percent, read_sets(n))
+    chosen = named.join(may, "doc_id", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
     signed = store(
-        owned.select("doc_id", F.col("n_shingles").alias("size"), "sketch", "elements")
-        .join(may_link(owned.select("doc_id", "elements"), percent), "doc_id", "left_semi").mapInArrow(
-            sign_sets(percent), f"doc_id long, size long, sketch binary, elements binary, signatures {SIGNATURES}"),
+        texts.select("doc_id", "text").join(chosen, "doc_id", "left_semi").mapInArrow(
+            sign_sets(n, percent), f"doc_id long, size long, sketch binary, elements binary, signatures {SIGNATURES}"),
         "join-signatures", free=True)
     pairs = store(pairs_by_signature(signed), "join-pairs", free=True)
 
@@ -459,16 +493,15 @@ def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     pivots = sketches.toDF("pivot", "pivot_size", "pivot_sketch")
     alike = pairs.join(sketches, "doc_id").join(pivots, "pivot").filter(
         f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)").mapInArrow(
-        near_pivot(percent), "doc_id long, pivot long").distinct()
-    classes = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    equal = owned.join(classes, "set_key").select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))
-    edges = linked_pairs(signed, store(alike, "join-near", free=True), percent).union(equal)
-    found = connected_components(links_within_groups(signed, pairs, sketches, edges, percent))
-    return (
-        sets.select("doc_id", "row_key", "n_shingles", "set_key").join(classes, "set_key", "left")
-        .join(found, F.col("first_id") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"), "row_key")
-    )
+        near_pivot(percent), "doc_id long, pivot long").groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
+    # A document with several texts ties their sets together.
+    ties = named.filter("doc_id is not null and first_id is not null").select(
+        F.col("first_id").alias("u"), F.min("first_id").over(Window.partitionBy("doc_id")).alias("v")).filter("u > v")
+    found = connected_components(linked_pairs(signed, store(alike, "join-near", free=True), percent).union(ties))
+    found = connected_components(
+        found.toDF("u", "v").union(links_within_groups(signed, pairs, found, percent)))
+    return named.join(found, F.col("first_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"), "row_key")
 
 
 def drop_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:

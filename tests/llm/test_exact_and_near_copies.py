@@ -92,6 +92,22 @@ def test_unlike_sets_of_a_common_passage(spark):
     assert Counter(map(tuple, got.drop("row_key").collect())) == near_reference(rows, 3, 90)
 
 
+def test_edges_grow_with_documents_not_with_pairs(spark, monkeypatch):
+    # Made-up words: 150 near copies, each pair of which links.
+    rng, seen = random.Random(4), []
+    words, rows = [f"w{i}" for i in range(200)], []
+    for k in range(150):
+        changed = list(words)
+        for _ in range(2):
+            changed[rng.randrange(200)] = f"x{rng.random()}"
+        rows.append((k, " ".join(changed)))
+    monkeypatch.setattr(ngram_join, "connected_components",
+                        lambda edges: (seen.append(edges.count()), connected_components(edges))[1])
+    got = ngram_join.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert {r.component_id for r in got.collect()} == {0}
+    assert max(seen) < 2 * len(rows)
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for percent in (50, 80, 90):
