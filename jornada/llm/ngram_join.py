@@ -476,8 +476,10 @@ def find_near_copies(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     for links; a null ``doc_id`` joins the component of an equal set, or none.
     """
     session.ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash("doc_id", "text").alias("row_key"), "text")
-    sets = store(texts.mapInArrow(name_sets(n), "doc_id long, row_key long, n_shingles long, set_key binary"), "join-sets")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), row_hash("doc_id", "text").alias("row_key"), "text")
+    sets = store(texts.mapInArrow(
+        name_sets(n), "doc_id long, row_key long, n_shingles long, set_key binary"), "join-sets")
     # Equal sets are one, under the smallest id among their documents.
     classes = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     named = store(sets.join(classes, "set_key", "left").drop("set_key"), "join-classes", free=True)
